@@ -26,7 +26,7 @@ def join(root: str, *parts: str) -> str:
 def write_text(uri: str, text: str) -> None:
     filesystem, path = resolve(uri)
     filesystem.create_dir(posixpath.dirname(path), recursive=True)
-    with filesystem.open_output_stream(path) as out:
+    with filesystem.open_output_stream(path, compression=None) as out:
         out.write(text.encode("utf-8"))
 
 
@@ -35,7 +35,7 @@ def read_text(uri: str) -> str | None:
     info = filesystem.get_file_info(path)
     if info.type != pafs.FileType.File:
         return None
-    with filesystem.open_input_stream(path) as src:
+    with filesystem.open_input_stream(path, compression=None) as src:
         return src.read().decode("utf-8")
 
 

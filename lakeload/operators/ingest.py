@@ -82,11 +82,13 @@ class Batch:
     ingested_date: str
     source_format: str | None
     files: list[str] = field(default_factory=list)
+    schema_json: str | None = None
 
 
 def _report(batch: Batch, action: str, added=(), backfilled=(), row_count=None, error=None) -> dict:
     fmt = batch.source_format.lower() if batch.source_format else batch.source_format
     return {
+        "batch_schema": batch.schema_json,
         "table_name": batch.table,
         "ingested_date": batch.ingested_date,
         "source_format": fmt,
@@ -119,6 +121,8 @@ def ingest_table(spark: SparkSession, wh: Warehouse, batch: Batch, hook: Hook |
     if fmt is not None and fmt.lower() not in SUPPORTED_FORMATS:
         raise UnsupportedFormatError(f"unsupported source format {fmt!r} for dataset {batch.table}")
     df = read_batch(spark, batch.files, fmt)
+    if df is not None:
+        batch.schema_json = df.schema.json()
     step("read", batch.table, batch.ingested_date)
     if df is None or _is_empty(df, fmt):
         return _report(batch, "skipped", row_count=_stored_count(spark, wh, batch))

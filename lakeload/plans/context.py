@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeload import fsutil
-from lakeload.operators.ingest import Progress, load_range
+from lakeload.operators.ingest import Progress, ingest_batches, plan_batches
 from lakeload.operators.tables import Warehouse
 from lakeload.session import new_run_dir
 from lakeload.sources.staging import stage_landing
@@ -81,7 +81,20 @@ def history(spark: SparkSession, data_dir: str) -> History:
             st = staged(spark, data_dir)
             wh = scratch_warehouse(spark, "history")
             progress = Progress(fsutil.join(wh.root, "_progress"))
-            reports = load_range(spark, wh, st.inputs.objects, st.root, progress=progress,
-                                 raise_on_failure=False)
-            _HISTORY[key] = History(st, wh, reports)
+            _HISTORY[key] = History(st, wh, load_history(spark, wh, st, progress))
         return _HISTORY[key]
+
+
+def load_history(spark: SparkSession, wh: Warehouse, st: Staged, progress: Progress | None = None,
+                 hook=None) -> list[dict]:
+    """Load every interval of a staged root in label order, one interval at a time.
+
+    Within an interval the datasets load concurrently. Failed loads are reported,
+    not raised, so the history goes on as a scheduler running each interval would.
+    """
+    batches = plan_batches(st.inputs.objects, st.root)
+    reports: list[dict] = []
+    for interval in sorted({b.ingested_date for b in batches}):
+        todo = [b for b in batches if b.ingested_date == interval]
+        reports += ingest_batches(spark, wh, todo, hook=hook, progress=progress, raise_on_failure=False)
+    return reports

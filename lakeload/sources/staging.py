@@ -98,7 +98,7 @@ def _write_line_objects(root: str):
                     current_key, count = key, 0
                     path = posixpath.join(base, key)
                     filesystem.create_dir(posixpath.dirname(path), recursive=True)
-                    raw = filesystem.open_output_stream(path)
+                    raw = filesystem.open_output_stream(path, compression=None)
                     stream = pa.CompressedOutputStream(raw, "gzip") if key.lower().endswith(".gz") else raw
                 if filler is not None:
                     if filler > 0:
