@@ -51,6 +51,18 @@ class Warehouse:
         return sorted(t.name for t in spark.catalog.listTables(self.namespace))
 
 
+def refresh(spark: SparkSession, wh: Warehouse, name: str) -> None:
+    """Drop cached file listings of a changed table in this session and its reader session.
+
+    Batches are read in a child session (see ``lakeload.session.reader_session``), and a
+    write refreshes only the session it ran in.
+    """
+    from lakeload.session import reader_session
+
+    for session in (spark, reader_session(spark)):
+        session.catalog.refreshTable(f"{wh.namespace}.{name}")
+
+
 def _save_schema(wh: Warehouse, spark: SparkSession, name: str) -> None:
     """Keep the table's column list beside its files, so the folder can be re-registered."""
     schema = spark.table(wh.table(name)).schema
@@ -71,6 +83,7 @@ def create_table(spark: SparkSession, wh: Warehouse, name: str, df: DataFrame) -
         .partitionedBy(F.col(PARTITION_COLUMN))
         .create()
     )
+    refresh(spark, wh, name)
     _save_schema(wh, spark, name)
 
 
@@ -104,6 +117,7 @@ def add_columns(spark: SparkSession, wh: Warehouse, name: str, fields: list[T.St
         return
     spec = ", ".join(f"{quote(f.name)} {ddl_type(f.dataType)}" for f in fields)
     spark.sql(f"ALTER TABLE {wh.table(name)} ADD COLUMNS ({spec})")
+    refresh(spark, wh, name)
     _save_schema(wh, spark, name)
 
 
@@ -115,6 +129,7 @@ def overwrite_partition(spark: SparkSession, wh: Warehouse, name: str, df: DataF
     """
     _check_dynamic(spark, wh, name)
     df.write.insertInto(wh.table(name), overwrite=True)
+    refresh(spark, wh, name)
 
 
 def scan_table(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
@@ -160,7 +175,6 @@ def compact_partition(
     rows = scan_partition(spark, wh, name, ingested_date)
     frozen = rows.checkpoint(eager=True)
     overwrite_partition(spark, wh, name, frozen.coalesce(target_files))
-    spark.catalog.refreshTable(f"{wh.namespace}.{name}")
     return scan_partition(spark, wh, name, ingested_date)
 
 
@@ -195,6 +209,7 @@ def reattach_table(spark: SparkSession, wh: Warehouse, name: str, folder: str |
         "OPTIONS ('compression' 'snappy', 'partitionOverwriteMode' 'dynamic')"
     )
     spark.catalog.recoverPartitions(f"{wh.namespace}.{name}")
+    refresh(spark, wh, name)
 
 
 def _union(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
