@@ -9,7 +9,7 @@ case are merged afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,8 +125,13 @@ def parse_with_declared_schema(lines: DataFrame, schema: T.StructType, line_col:
     misfit = F.lit(False)
     for f in fields:
         text = _field_text(F.col("_parsed"), f.name)
-        value = text if isinstance(f.dataType, T.StringType) else F.expr(
-            f"try_cast(_t_{len(values)} AS {f.dataType.simpleString()})")
+        ref = F.col(f"_t_{len(values)}")
+        if isinstance(f.dataType, T.StringType):
+            value = ref
+        elif isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
+            value = F.from_json(ref, f.dataType, {"mode": "PERMISSIVE"})
+        else:
+            value = ref.try_cast(f.dataType)
         values.append((f, text, value))
     staged = lines.where(F.trim(line) != "").withColumn("_parsed", parsed)
     for i, (f, text, _) in enumerate(values):
@@ -147,3 +152,34 @@ def read_json_declared(spark: SparkSession, files: list[str], schema: T.StructTy
     """Read landed JSON lines with a declared schema (see ``parse_with_declared_schema``)."""
     lines = spark.read.text(list(files))
     return parse_with_declared_schema(lines, schema)
+
+
+def read_lines_numbered(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Text lines of files with their exact 1-based line numbers: (file_path, line_no, value).
+
+    Spark's text reader splits large files; lines are numbered within each split in
+    read order and offset by the line counts of the file's earlier splits, so the
+    numbering is exact without reading any file in one piece.
+    """
+    lines = spark.read.text(list(files)).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        "value",
+    )
+    in_block = lines.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("file_path", "_block").orderBy("_seq"))
+    )
+    blocks = lines.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = blocks.withColumn(
+        "_before",
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).select("file_path", "_block", "_before")
+    return in_block.join(offsets, ["file_path", "_block"]).select(
+        "file_path", (F.col("_before") + F.col("_pos")).cast("int").alias("line_no"), "value"
+    )
