@@ -163,3 +163,23 @@ def corrupt_records_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fsutil.join(new_run_dir(spark, "quarantine"), "corrupt_records")
     corrupt_lines(spark, data_dir).drop("landed_at").write.parquet(out)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB): corrupt lines are non-blank lines of candidate JSON objects
+# that do not parse as one JSON object.
+CORRUPT_LINES_SQL = r"""
+WITH s AS (
+  SELECT object_id, object_key, size_bytes, string_split(object_key, '/') AS seg FROM landing_objects
+), cand AS (
+  SELECT object_id, object_key, seg[2] AS interval, seg[3] AS dataset_name FROM s
+  WHERE seg[1] = 'landing' AND len(seg) = 4
+    AND regexp_full_match(seg[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND strftime(try_strptime(seg[2], '%Y-%m-%d'), '%Y-%m-%d') = seg[2]
+    AND NOT starts_with(seg[4], '_') AND NOT starts_with(seg[4], '.') AND size_bytes > 0
+    AND regexp_extract(regexp_replace(lower(seg[4]), '\.(gz|bz2|zst|lz4|snappy|deflate)$', ''),
+                       '\.([^.]*)$', 1) = 'json'
+)
+SELECT c.object_key, CAST(t.line_no AS INTEGER) AS line_no, c.dataset_name, c.interval, t.line
+FROM landing_text t JOIN cand c USING (object_id)
+WHERE trim(t.line) <> '' AND NOT coalesce(json_valid(t.line) AND json_type(t.line::JSON) = 'OBJECT', false)
+"""
