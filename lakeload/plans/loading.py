@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload import fsutil
-from lakeload.functions.columns import PARTITION_COLUMN, backfill_and_align, col, stamp_ingested_date
+from lakeload.functions.columns import (
+    PARTITION_COLUMN,
+    backfill_and_align,
+    col,
+    schema_changes,
+    stamp_ingested_date,
+)
 from lakeload.operators import tables
+from lakeload.operators.analytics import comparable
+from lakeload.operators.export import export_csv as export_csv_files
+from lakeload.operators.export import export_json as export_json_files
 from lakeload.operators.ingest import (
     Progress,
     StopLoad,
@@ -26,7 +35,7 @@ from lakeload.operators.tables import Warehouse
 from lakeload.plans.context import history, load_history, scratch_warehouse, staged
 from lakeload.session import new_run_dir
 from lakeload.sources import listing
-from lakeload.sources.readers import read_csv, read_json
+from lakeload.sources.readers import read_batch, read_csv, read_json
 
 USER_ACTIVITY_COLUMNS = {
     "user_id": "string", "action": "string", "event_time": "string", "session_id": "string",
@@ -223,9 +232,6 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """raw.user_activity after 2026-03-01..07, widened for the 2026-03-08 batch without a write."""
-    from lakeload.functions.columns import schema_changes
-    from lakeload.sources.readers import read_batch
-
     wh = scratch_warehouse(spark, "add-columns")
     ingest_batches(spark, wh, _batches(spark, data_dir, "user_activity", last="2026-03-07"),
                    raise_on_failure=False)
@@ -248,8 +254,6 @@ def add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _conformed_first_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lakeload.sources.readers import read_batch
-
     h = history(spark, data_dir)
     first = _batches(spark, data_dir, "product_catalog", first="2026-03-01", last="2026-03-01")[0]
     batch = stamp_ingested_date(read_batch(spark, first.files, first.source_format), first.ingested_date)
@@ -268,8 +272,6 @@ def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _date_summary(df: DataFrame) -> DataFrame:
-    from lakeload.operators.analytics import comparable
-
     keys = [comparable(f.name, f.dataType).alias(f"_c{i}") for i, f in enumerate(df.schema.fields)]
     distinct = df.select(*keys).distinct().groupBy(F.col(f"_c{len(keys) - 1}").alias(PARTITION_COLUMN)).agg(
         F.count(F.lit(1)).alias("distinct_rows"))
@@ -299,8 +301,7 @@ def compact_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_json(spark: SparkSession, data_dir: str, rows_per_file: int = 500) -> DataFrame:
     """raw.user_activity's 2026-03-22 partition exported as JSON lines and read back."""
-    from lakeload.operators.export import export_json as export
-
+    export = export_json_files
     h = history(spark, data_dir)
     table, date = SCAN_PARTITION
     root = fsutil.join(new_run_dir(spark, "export-json"), "landing")
@@ -319,8 +320,7 @@ EXPORT_JSON_COLUMNS = {
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every partition of raw.product_reviews exported as CSV and each read back."""
-    from lakeload.operators.export import export_csv as export
-
+    export = export_csv_files
     h = history(spark, data_dir)
     root = fsutil.join(new_run_dir(spark, "export-csv"), "landing")
     table = tables.scan_table(spark, h.wh, "product_reviews")
