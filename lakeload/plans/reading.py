@@ -179,5 +179,5 @@ WITH s AS (
 )
 SELECT c.object_key, CAST(t.line_no AS INTEGER) AS line_no, c.dataset_name, c.interval, t.line
 FROM landing_text t JOIN cand c USING (object_id)
-WHERE trim(t.line) <> '' AND NOT coalesce(json_valid(t.line) AND json_type(t.line::JSON) = 'OBJECT', false)
+WHERE trim(t.line) <> '' AND NOT coalesce(json_type(TRY_CAST(t.line AS JSON)) = 'OBJECT', false)
 """

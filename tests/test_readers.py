@@ -34,3 +34,21 @@ def test_corrupt_line_detection(spark):
     df = spark.createDataFrame([(line,) for line in LINES], "value string")
     flags = [r.c for r in df.select(is_corrupt_json_line(df.value).alias("c")).collect()]
     assert flags == [False, False, False, True, False, True]
+
+
+def test_corrupt_lines_match_reference_sql(spark, data_root):
+    import duckdb
+    import pytest
+
+    from lakeload.plans import reading
+
+    for folder in ("sf0.01", "odd"):
+        data_dir = f"{data_root}/{folder}"
+        got = sorted(tuple(r) for r in reading.corrupt_records_quarantine(spark, data_dir).collect())
+        con = duckdb.connect()
+        for t in ("landing_objects", "landing_text"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+        want = sorted(con.sql(reading.CORRUPT_LINES_SQL).fetchall())
+        if not want:
+            pytest.fail("reference found no corrupt lines")
+        assert got == want
