@@ -163,7 +163,7 @@ def corrupt_records_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# Reference SQL (DuckDB): corrupt lines are non-blank lines of candidate JSON objects
+# Expected-result SQL (DuckDB): corrupt lines are non-blank lines of candidate JSON objects
 # that do not parse as one JSON object.
 CORRUPT_LINES_SQL = r"""
 WITH s AS (

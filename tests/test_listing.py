@@ -90,7 +90,7 @@ def _norm(v):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", LISTING_JOBS, ids=[j[0] for j in LISTING_JOBS])
-def test_listing_jobs_match_reference_sql(spark, data_root, folder, name, job, sql):
+def test_listing_jobs_match_expected_sql(spark, data_root, folder, name, job, sql):
     data_dir = f"{data_root}/{folder}"
     got = sorted((tuple(_norm(v) for v in r) for r in job(spark, data_dir).collect()), key=repr)
     con = duckdb.connect()

@@ -36,7 +36,7 @@ def test_corrupt_line_detection(spark):
     assert flags == [False, False, False, True, False, True]
 
 
-def test_corrupt_lines_match_reference_sql(spark, data_root):
+def test_corrupt_lines_match_expected_sql(spark, data_root):
     import duckdb
     import pytest
 
@@ -50,5 +50,5 @@ def test_corrupt_lines_match_reference_sql(spark, data_root):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
         want = sorted(con.sql(reading.CORRUPT_LINES_SQL).fetchall())
         if not want:
-            pytest.fail("reference found no corrupt lines")
+            pytest.fail("the SQL found no corrupt lines")
         assert got == want
