@@ -106,8 +106,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     known = signed.where("set_key is not null and doc_id is not null")
     classes = scratch.keep(known.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")), "classes")
 
-    halves = classes.select("id", F.posexplode(F.slice("keys", 1, KEYS)).alias("i", "x"), F.slice("keys", KEYS + 1, KEYS).alias("others"))
-    tables = halves.select("id", "i", "x", F.posexplode("others").alias("j", "y")).select("id", F.xxhash64("i", "x", "j", "y").alias("bucket"))
+    tables = _shared_tables(classes, scratch)
     shared = tables.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
     shared = scratch.keep(shared, "buckets")
     pairs = shared.where("n = 2").select(F.col("low").alias("a"), F.col("high").alias("b"))
@@ -130,6 +129,19 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def _shared_tables(classes: DataFrame, scratch: Scratch) -> DataFrame:
+    """``id, bucket`` for every pair of keys that may bring documents together.
+
+    Two documents meet in a table only if they share both of its keys, so keys that no
+    other document has are left out before the pairs are made.
+    """
+    keys = classes.select("id", F.posexplode("keys").alias("i", "x"))
+    common = keys.groupBy("i", "x").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("i", "x")
+    keys = scratch.keep(keys.join(common, ["i", "x"], "left_semi"), "keys")
+    left, right = keys.where(F.col("i") < KEYS), keys.where(F.col("i") >= KEYS).select("id", F.col("i").alias("j"), F.col("x").alias("y"))
+    return left.join(right, "id").select("id", F.xxhash64("i", "x", "j", "y").alias("bucket"))
+
+
 def _rest_of_buckets(members: DataFrame, groups: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs of a bucket's members that are still in different components."""
     placed = members.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component"))
