@@ -151,9 +151,10 @@ def _rest_of_buckets(members: DataFrame, groups: DataFrame, classes: DataFrame,
     for level in range(_LEVELS):
         sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.min("component").alias("x"), F.max("component").alias("y"))
         sized = scratch.keep(placed.join(sizes.where("x < y"), "bucket").select("bucket", "id", "component", "n", "low"), f"mixed-{level}")
-        small = sized.where(F.col("n") <= _SMALL)
-        left = small.select("bucket", F.col("id").alias("a"), F.col("component").alias("own"))
-        found = left.join(small.select("bucket", F.col("id").alias("b"), "component"), "bucket").where("a < b and own <> component").select("a", "b")
+        # similar documents fill many buckets with the same members, of which one is enough
+        small = sized.where(F.col("n") <= _SMALL).groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("id", "component"))).alias("members"))
+        small = small.select("members").distinct().select("members", F.explode("members").alias("a")).select("a", F.explode("members").alias("b"))
+        found = small.where("a.id < b.id and a.component <> b.component").select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
         large = sized.where(F.col("n") > _SMALL)
         found = found.unionByName(large.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b"))).distinct()
         pairs = found if pairs is None else pairs.unionByName(found)
