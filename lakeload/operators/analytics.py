@@ -269,8 +269,8 @@ def orphan_reviews(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def rating_value(rating: Column) -> Column:
     """'1'..'5' for ratings that read as an integer 1 to 5, else 'missing' or 'invalid'."""
-    text = F.trim(rating)
-    as_double = text.try_cast("double")
+    text = F.regexp_replace(rating, r"^\s+|\s+$", "")
+    as_double = F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
     whole = as_double.isNotNull() & (as_double == F.floor(as_double)) & (as_double >= 1) & (as_double <= 5)
     return (
         F.when(rating.isNull() | (text == ""), "missing")

@@ -168,7 +168,7 @@ def try_ingest(spark: SparkSession, wh: Warehouse, batch: Batch, hook: Hook | No
     except StopLoad:
         raise
     except Exception as error:  # reported per table; the run raises after all loads
-        return _report(batch, "failed", error=f"{failure_reason(error)}: {str(error)[:500]}")
+        return _report(batch, "failed", error=f"{failure_reason(error)}: {error}")
 
 
 class StopLoad(Exception):
@@ -233,7 +233,7 @@ def ingest_batches(
             except StopLoad as signal:
                 stop.append(signal)
                 return
-            if progress:
+            if progress and rep["action"] != "failed":  # a resumed run tries failed loads again
                 progress.record(rep)
             with lock:
                 reports.append(rep)
@@ -286,7 +286,7 @@ def load_range(
 
 
 class Progress:
-    """Finished loads of a run, kept as one small JSON file per (table, date).
+    """Loads of a run that ended well, kept as one small JSON file per (table, date).
 
     A run that stops part way restarts from here: finished batches are not loaded
     again and the interrupted one is reloaded whole (a partition overwrite, so its

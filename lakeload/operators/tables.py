@@ -12,6 +12,7 @@ overwrite would delete every other date.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,13 @@ class Warehouse:
     namespace: str = "raw"
 
     def table(self, name: str) -> str:
-        return f"{quote(self.namespace)}.{quote(name)}"
+        """The table's name in the catalog.
+
+        Spark's catalog takes lower-case letters, digits and ``_`` only; any other
+        character of a dataset's name is written as its code.
+        """
+        known = re.sub(r"[^a-z0-9_]", lambda m: f"_x{ord(m[0]):x}_", name.lower())
+        return f"{quote(self.namespace)}.{quote(known)}"
 
     def path(self, name: str) -> str:
         return fsutil.join(self.root, name)
@@ -44,7 +51,7 @@ class Warehouse:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(self.namespace)} LOCATION '{location}'")
 
     def exists(self, spark: SparkSession, name: str) -> bool:
-        return spark.catalog.tableExists(f"{self.namespace}.{name}")
+        return spark.catalog.tableExists(self.table(name))
 
     def tables(self, spark: SparkSession) -> list[str]:
         if not spark.catalog.databaseExists(self.namespace):
@@ -59,7 +66,7 @@ def refresh(spark: SparkSession, wh: Warehouse, name: str) -> None:
     write refreshes only the session it ran in.
     """
     for session in (spark, reader_session(spark)):
-        session.catalog.refreshTable(f"{wh.namespace}.{name}")
+        session.catalog.refreshTable(wh.table(name))
 
 
 def _save_schema(wh: Warehouse, spark: SparkSession, name: str) -> None:
@@ -163,9 +170,12 @@ def preview_table(spark: SparkSession, wh: Warehouse, name: str, n: int = 10) ->
 
 
 def compact_partition(
-    spark: SparkSession, wh: Warehouse, name: str, ingested_date: str, target_files: int = 1
+    spark: SparkSession, wh: Warehouse, name: str, ingested_date: str
 ) -> DataFrame:
-    """Rewrite one date's files into ``target_files`` files without changing its rows.
+    """Rewrite one date's files into few large ones without changing its rows.
+
+    Spark balances the files by size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``),
+    so a date of any size is rewritten by as many tasks as it needs.
 
     The rows are materialised to a checkpoint first so the rewrite does not read the
     folder it replaces; the swap is the same dynamic overwrite as a load, so readers
@@ -173,7 +183,7 @@ def compact_partition(
     """
     rows = scan_partition(spark, wh, name, ingested_date)
     frozen = rows.checkpoint(eager=True)
-    overwrite_partition(spark, wh, name, frozen.coalesce(target_files))
+    overwrite_partition(spark, wh, name, frozen.hint("rebalance"))
     return scan_partition(spark, wh, name, ingested_date)
 
 
@@ -207,7 +217,7 @@ def reattach_table(spark: SparkSession, wh: Warehouse, name: str, folder: str |
         f"PARTITIONED BY ({quote(PARTITION_COLUMN)}) LOCATION '{location}' "
         "OPTIONS ('compression' 'snappy', 'partitionOverwriteMode' 'dynamic')"
     )
-    spark.catalog.recoverPartitions(f"{wh.namespace}.{name}")
+    spark.catalog.recoverPartitions(wh.table(name))
     refresh(spark, wh, name)
 
 

@@ -46,7 +46,7 @@ class Staged:
 
 def staged(spark: SparkSession, data_dir: str) -> Staged:
     """Stage the landing root of ``data_dir`` once per session and reuse it."""
-    key = (id(spark), data_dir)
+    key = (spark.sparkContext.applicationId, id(spark), data_dir)
     with _LOCK:
         if key not in _STAGED:
             inputs = load_inputs(spark, data_dir)
@@ -75,7 +75,7 @@ class History:
 
 def history(spark: SparkSession, data_dir: str) -> History:
     """Run the whole history load of ``data_dir`` once per session and reuse it."""
-    key = (id(spark), data_dir)
+    key = (spark.sparkContext.applicationId, id(spark), data_dir)
     with _LOCK:
         if key not in _HISTORY:
             st = staged(spark, data_dir)

@@ -360,9 +360,9 @@ def rerun_late_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
         (r["dataset_name"], r["interval"]): r["late_files"]
         for r in listing.landing_inventory(objects).collect()
     }
-    rerun_keys = {k for k, v in late.items() if v > 0}
-    every = plan_batches(objects, st.root)
-    second = [b for b in every if (b.table, b.ingested_date) in rerun_keys]
+    late_intervals = {interval for (_, interval), files in late.items() if files > 0}
+    second = [b for b in plan_batches(objects, st.root) if b.ingested_date in late_intervals]
+    rerun_keys = {(b.table, b.ingested_date) for b in second}
     ingest_batches_in_order(spark, wh, second)
     rows_final = {(r["table_name"], r["ingested_date"]): r["row_count"]
                   for r in tables.partition_counts(spark, wh).collect()}

@@ -20,8 +20,9 @@ from lakeload.sources.readers import (
     read_json,
     read_parquet,
 )
-from lakeload.plans.discovery import DISCOVERY_INTERVAL
 
+# An interval with JSON, CSV and Parquet batches that can all be read.
+LANDING_INTERVAL = "2026-03-22"
 # Batches the single-batch reader jobs read.
 JSON_BATCH = ("user_activity", "2026-03-15")
 CSV_BATCH = ("product_reviews", "2026-03-15")
@@ -89,7 +90,7 @@ def read_parquet_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return _select(df, list(types), types)
 
 
-def read_landing(spark: SparkSession, data_dir: str, interval: str = DISCOVERY_INTERVAL) -> DataFrame:
+def read_landing(spark: SparkSession, data_dir: str, interval: str = LANDING_INTERVAL) -> DataFrame:
     """Every dataset of one interval read with its format's reader, summarised.
 
     Raises for 'mixed' or unsupported formats, naming the format and the dataset.

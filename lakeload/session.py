@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
-_READERS: dict[int, SparkSession] = {}
+_READERS: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
 
 
 def work_root(spark: SparkSession) -> str:
@@ -38,11 +39,10 @@ def reader_session(spark: SparkSession) -> SparkSession:
     of one spelling, so batches are read here and the spellings merged explicitly.
     The child shares the SparkContext and the catalog with ``spark``.
     """
-    key = id(spark)
-    reader = _READERS.get(key)
+    reader = _READERS.get(spark)
     if reader is None:
         reader = spark.newSession()
         reader.conf.set("spark.sql.caseSensitive", "true")
         reader.conf.set("spark.sql.session.timeZone", "UTC")
-        _READERS[key] = reader
+        _READERS[spark] = reader
     return reader

@@ -147,7 +147,7 @@ def ignored_objects(objects: DataFrame) -> DataFrame:
 
 def cutoff(interval: Column) -> Column:
     """The moment an interval's files are due: its midnight UTC plus LATE_AFTER_HOURS."""
-    start = F.to_timestamp(interval, "yyyy-MM-dd")
+    start = F.timestamp_seconds(F.unix_date(F.to_date(interval, "yyyy-MM-dd")).cast("long") * 86_400)
     return start + F.make_dt_interval(F.lit(0), F.lit(LATE_AFTER_HOURS))
 
 

@@ -9,6 +9,8 @@ case are merged afterwards.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,11 @@ class HeaderMismatchError(ValueError):
     """CSV files of one batch have different header lists."""
 
 
+def _literal(files: list[str]) -> list[str]:
+    """File names for Spark's readers, which would take some characters as patterns."""
+    return [re.sub(r"([\\\[\]{}*?])", r"\\\1", name) for name in files]
+
+
 def read_json(spark: SparkSession, files: list[str], schema: T.StructType | None = None) -> DataFrame:
     """Newline-delimited JSON with one schema inferred across all files of the batch.
 
@@ -39,7 +46,7 @@ def read_json(spark: SparkSession, files: list[str], schema: T.StructType | None
     reader = reader_session(spark).read.option("mode", "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
-    return merge_case_variants(reader.json(list(files)))
+    return merge_case_variants(reader.json(_literal(files)))
 
 
 def read_csv(spark: SparkSession, files: list[str]) -> DataFrame:
@@ -56,13 +63,15 @@ def read_csv(spark: SparkSession, files: list[str]) -> DataFrame:
         .option("enforceSchema", False)
         .option("escape", '"')
         .option("multiLine", False)
-        .csv(list(files))
+        # without this a count reads no column and skips the header check
+        .option("columnPruning", False)
+        .csv(_literal(files))
     )
 
 
 def read_parquet(spark: SparkSession, files: list[str]) -> DataFrame:
     """Parquet files whose column sets may differ; the batch holds their union by name."""
-    return reader_session(spark).read.option("mergeSchema", True).parquet(*files)
+    return reader_session(spark).read.option("mergeSchema", True).parquet(*_literal(files))
 
 
 def read_batch(spark: SparkSession, files: list[str], source_format: str | None) -> DataFrame | None:
@@ -90,13 +99,18 @@ def is_header_mismatch(error: BaseException) -> bool:
 
 
 def json_object_map(line: Column) -> Column:
-    """The line parsed as one JSON object into name -> value text; null when it is not one."""
-    return F.from_json(line, T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"})
+    """The line parsed as one JSON object into name -> value text; null when it is not one.
+
+    Spark's parser stops after the first value. Inside an array it also has to accept what
+    follows, so text or a second object after the first makes the line corrupt.
+    """
+    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+    return F.when(line.rlike(r"\}\s*$") & (F.size(objects) == 1), F.get(objects, 0))
 
 
 def is_corrupt_json_line(line: Column) -> Column:
     """True for a non-blank line that is not exactly one JSON object."""
-    return (F.trim(line) != "") & json_object_map(line).isNull()
+    return line.rlike(r"\S") & json_object_map(line).isNull()
 
 
 def _field_text(parsed: Column, name: str) -> Column:
@@ -133,7 +147,7 @@ def parse_with_declared_schema(lines: DataFrame, schema: T.StructType, line_col:
         else:
             value = ref.try_cast(f.dataType)
         values.append((f, text, value))
-    staged = lines.where(F.trim(line) != "").withColumn("_parsed", parsed)
+    staged = lines.where(line.rlike(r"\S")).withColumn("_parsed", parsed)
     for i, (f, text, _) in enumerate(values):
         staged = staged.withColumn(f"_t_{i}", text)
     for i, (f, _, value) in enumerate(values):
@@ -150,7 +164,7 @@ def parse_with_declared_schema(lines: DataFrame, schema: T.StructType, line_col:
 
 def read_json_declared(spark: SparkSession, files: list[str], schema: T.StructType) -> DataFrame:
     """Read landed JSON lines with a declared schema (see ``parse_with_declared_schema``)."""
-    lines = spark.read.text(list(files))
+    lines = spark.read.text(_literal(files))
     return parse_with_declared_schema(lines, schema)
 
 
@@ -161,7 +175,7 @@ def read_lines_numbered(spark: SparkSession, files: list[str]) -> DataFrame:
     read order and offset by the line counts of the file's earlier splits, so the
     numbering is exact without reading any file in one piece.
     """
-    lines = spark.read.text(list(files)).select(
+    lines = spark.read.text(_literal(files)).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
