@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 _NEVER = 1 << 60
 #: Text spans whose ids a worker remembers.
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 #: States of the transducer that a worker remembers.
-_STATES = 300_000
+_STATES = 150_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
