@@ -26,7 +26,9 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.rising = np.argsort(vectors, axis=0, kind="stable").T
+        self.rising = np.ascontiguousarray(np.argsort(vectors, axis=0, kind="stable").T)
+        self.values = np.take_along_axis(vectors.T, self.rising, axis=1).astype(float)
+        self._shown = np.zeros(self.rising.shape)
 
     def best(self, query: np.ndarray, own_id: int, k: int) -> list[tuple[int, int]]:
         """The ``k`` rows with the highest scores, ties to the smaller id.
@@ -41,18 +43,17 @@ class SortedLists:
         other = self.ids != own_id
         open_rows = np.flatnonzero(other)
         if len(used) and len(open_rows) > 4 * k:
-            weight = query[used].astype(float)[:, None]
-            lists = np.where(weight > 0, self.rising[used, ::-1], self.rising[used])
-            gains = self.vectors.T[used[:, None], lists] * weight
-            shown = np.zeros((len(used), n))
-            above = np.zeros(n)  # what the lists have shown of a row, over their last values
-            last, depth = gains[:, -1], 0
+            ends = [(self.rising[i][::-1], self.values[i][::-1]) if query[i] > 0 else (self.rising[i], self.values[i]) for i in used]
+            last = np.array([values[-1] for _, values in ends]) * query[used]
+            shown, above, depth = self._shown[: len(used)], np.zeros(n), 0
+            shown.fill(0)
             while depth < n and len(open_rows) > 4 * k:
-                to = min(n, max(2 * depth, n // 8, 4 * k))
-                for i, rows in enumerate(lists[:, depth:to]):
-                    above[rows] += gains[i, depth:to] - last[i]
-                    shown[i, rows] = 1
-                depth, left = to, gains[:, to - 1] - last
+                to = min(n, max(2 * depth, n // 4, 4 * k))
+                for i, (rows, values) in enumerate(ends):
+                    # ``above``: what the lists have shown of a row, over their last values
+                    above[rows[depth:to]] += values[depth:to] * query[used[i]] - last[i]
+                    shown[i, rows[depth:to]] = 1
+                depth, left = to, np.array([values[to - 1] for _, values in ends]) * query[used] - last
                 bar = np.partition(above[other], -k)[-k]
                 open_rows = np.flatnonzero(other & (above + left.sum() - left @ shown >= bar - 0.5))
         scores = self.vectors[open_rows] @ query
