@@ -32,7 +32,9 @@ def _lowest(hashes: str, seed: int) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc, pos, line, node``: each line with visible characters, in lower case, and its digest."""
     doc = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc")
-    rows = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(doc, F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    # the digest of a text is taken before its lines are split, so once for each document
+    rows = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(doc, "text")
+    rows = rows.select("doc", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     rows = rows.select("doc", "pos", F.lower(F.trim("line")).alias("line")).where(F.col("line").rlike(r"\S"))
     return rows.select("doc", "pos", "line", F.unhex(F.md5("line")).alias("node"))
 
@@ -77,7 +79,7 @@ def drop_near_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "near-lines")
     lines = _lines(docs)
     groups = connected_components(_links(lines, scratch, percent), scratch)
-    places = lines.select("doc", "pos", "node")
+    places = scratch.keep(lines.select("doc", "pos", "node"), "places")
     repeated = places.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("node")
     labels = groups.unionByName(repeated.join(groups, "node", "left_anti").select("node", F.col("node").alias("component")))
     copies = scratch.keep(places.join(labels, "node").select("doc", "pos", "component"), "copies")
@@ -87,7 +89,8 @@ def drop_near_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     record = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("record")
     rows = docs.select(record).join(spare, (F.col("record.doc_id") == F.col("spare.doc_id")) & (F.xxhash64("record.text") == F.col("spare.version")), "left")
-    parts = F.split("record.text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "positions")
-    text = F.when(F.col("positions").isNull(), F.col("record.text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n"))
+    # a column of its own, so that a text is split once and not for each of its lines
+    rows = rows.select("record", "positions", F.when(F.col("positions").isNotNull(), F.split("record.text", "\n")).alias("parts"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "positions")
+    text = F.when(F.col("positions").isNull(), F.col("record.text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get("parts", i)), "\n"))
     return rows.select(F.col("record").withField("text", text).alias("record"), F.coalesce(F.size("positions"), F.lit(0)).alias("lines_removed"))
