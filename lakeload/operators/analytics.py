@@ -261,10 +261,12 @@ def orphan_reviews(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.min(PARTITION_COLUMN).alias("_first"))
     )
-    joined = reviews.join(first_listed, "product_id", "left")
-    return joined.where(
-        F.col("product_id").isNull() | F.col("_first").isNull() | (F.col("_first") > F.col(PARTITION_COLUMN))
-    ).select("review_id", "product_id", PARTITION_COLUMN)
+    reviews = reviews.select("review_id", "product_id", PARTITION_COLUMN)
+    # rows without an id stay out of the join, which would send them all to one task
+    unnamed = reviews.where(F.col("product_id").isNull())
+    joined = reviews.where(F.col("product_id").isNotNull()).join(first_listed, "product_id", "left")
+    unlisted = joined.where(F.col("_first").isNull() | (F.col("_first") > F.col(PARTITION_COLUMN)))
+    return unlisted.select(*reviews.columns).unionByName(unnamed)
 
 
 def rating_value(rating: Column) -> Column:
