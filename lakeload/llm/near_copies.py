@@ -19,6 +19,10 @@ from lakeload.llm.shingles import mix, shingle_set
 #: pair with similarity s meets in some table with probability (1 - (1 - s^2)^12)^2,
 #: which is 0.9999 at 0.75.
 KEYS = 12
+#: The first search uses this many of the tables, enough to join most of a large group.
+_FIRST_TABLES = 3
+#: Bits of the filter that keeps texts without a candidate out of the shuffle: 8 MB at most.
+_FILTER_BITS = 1 << 25
 #: Buckets up to this size are compared fully, larger ones are split by further keys.
 _SMALL = 24
 #: How often a large bucket is split. Its members then share ten minhashes or more, and
@@ -67,7 +71,15 @@ def _similar(a: Column, b: Column, percent: int) -> Column:
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``id, shingles`` (sorted 64-bit hashes) of the documents in ``wanted``."""
+    """``id, shingles`` (sorted 64-bit hashes) of the documents in ``wanted``.
+
+    A bit for each wanted doc_id goes to all tasks, so that few other texts are shuffled.
+    Its table has a row for each 64 bits in use, at most ``_FILTER_BITS / 64`` of them.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_BITS))
+    slot, bit = F.shiftright(place, 6).alias("slot"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {_FILTER_BITS}) % 64 as int))").alias("bit")
+    bits = wanted.select(slot, bit).groupBy("slot").agg(F.bit_or("bit").alias("bits"))
+    docs = docs.select("*", slot, bit).join(F.broadcast(bits), "slot").where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("doc_id", "text")
 
     def sets(batches):
         for batch in batches:
@@ -77,11 +89,14 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "id long, shingles binary")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int, scratch: Scratch, name: str) -> DataFrame:
     """Pairs ``a, b`` whose full sets are similar enough."""
+    pairs = scratch.keep(pairs, f"{name}-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = scratch.keep(_shingle_sets(docs, wanted, size), f"{name}-sets")
     left = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
     both = left.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-    return both.where(_similar(F.col("x"), F.col("y"), percent)).select("a", "b")
+    return scratch.keep(both.where(_similar(F.col("x"), F.col("y"), percent)).select("a", "b"), f"{name}-links")
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -94,10 +109,11 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     words, has no shingles and no links. Rows that share a doc_id count as one document.
     Rows without a doc_id have no component and are kept.
 
-    Equal sets are merged first, so copies never meet in a bucket. Then each bucket links
-    its members to its smallest one. Where such a candidate fails on the full sets, the
-    other members of its buckets are compared with each other too: fully in small
-    buckets; in large ones after splitting them by further keys.
+    Equal sets are merged first, so copies never meet in a bucket. A few tables then link
+    their buckets' members to the smallest one, which joins most of each large group. All
+    tables follow, and each bucket compares two members from different components. Where
+    a bucket still holds several components, its members are compared across them: fully
+    in small buckets; in large ones after splitting them by further keys.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-copies")
@@ -106,20 +122,14 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     known = signed.where("set_key is not null and doc_id is not null")
     classes = scratch.keep(known.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")), "classes")
 
-    tables = _shared_tables(classes, scratch)
-    shared = tables.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
-    shared = scratch.keep(shared, "buckets")
-    pairs = shared.where("n = 2").select(F.col("low").alias("a"), F.col("high").alias("b"))
-    members = scratch.keep(tables.join(shared.where("n > 2").select("bucket", "low", "n"), "bucket"), "members")
-    first = scratch.keep(pairs.unionByName(members.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b"))).distinct(), "pairs")
-
-    wanted = first.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # rows that share a doc_id: the sets of the class that the candidate stands for
-    sets = scratch.keep(_shingle_sets(docs, wanted, size), "sets")
-    links = scratch.keep(_confirmed(first, sets, percent), "links")
+    links = _confirmed(docs, _first_pairs(classes), size, percent, scratch, "first")
     groups = connected_components(links, scratch, "first")
-    more = _rest_of_buckets(members, groups, classes, scratch).join(first, ["a", "b"], "left_anti")
-    late = scratch.keep(_confirmed(more, sets, percent), "late")
+    keys = _shared_keys(classes, scratch)
+    ends = _tables(keys, groups).groupBy("bucket").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.min_by("id", "component").alias("a"), F.max_by("id", "component").alias("b"))
+    links = links.unionByName(_confirmed(docs, ends.where("x < y").select("a", "b").distinct(), size, percent, scratch, "ends"))
+    groups = connected_components(links, scratch, "ends")
+    late = _confirmed(docs, _rest_of_buckets(_tables(keys, groups), classes, scratch), size, percent, scratch, "rest")
     if not late.isEmpty():
         groups = connected_components(links.unionByName(late), scratch, "all")
 
@@ -129,24 +139,36 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _shared_tables(classes: DataFrame, scratch: Scratch) -> DataFrame:
-    """``id, bucket`` for every pair of keys that may bring documents together.
+def _first_pairs(classes: DataFrame) -> DataFrame:
+    """Pairs of the smallest member and each other one in the buckets of a few tables."""
+    buckets = F.array(*(F.xxhash64(F.lit(i), F.get("keys", F.lit(i)), F.get("keys", F.lit(KEYS + i))) for i in range(_FIRST_TABLES)))
+    members = classes.select("id", F.explode(buckets).alias("bucket"))
+    lowest = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    return members.join(lowest, "bucket").where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
+
 
-    Two documents meet in a table only if they share both of its keys, so keys that no
-    other document has are left out before the pairs are made.
+def _shared_keys(classes: DataFrame, scratch: Scratch) -> DataFrame:
+    """``id, i, x``: the keys that more than one document has.
+
+    Two documents meet in a table only if they share both of its keys, so the others are
+    left out before the tables are made.
     """
     keys = classes.select("id", F.posexplode("keys").alias("i", "x"))
     common = keys.groupBy("i", "x").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("i", "x")
-    keys = scratch.keep(keys.join(common, ["i", "x"], "left_semi"), "keys")
-    left, right = keys.where(F.col("i") < KEYS), keys.where(F.col("i") >= KEYS).select("id", F.col("i").alias("j"), F.col("x").alias("y"))
-    return left.join(right, "id").select("id", F.xxhash64("i", "x", "j", "y").alias("bucket"))
+    return scratch.keep(keys.join(common, ["i", "x"], "left_semi"), "keys")
+
+
+def _tables(keys: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id, component, bucket`` for every pair of keys that may bring documents together."""
+    left = keys.where(F.col("i") < KEYS).join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    right = keys.where(F.col("i") >= KEYS).select("id", F.col("i").alias("j"), F.col("x").alias("y"))
+    return left.join(right, "id").select("id", "component", F.xxhash64("i", "x", "j", "y").alias("bucket"))
 
 
-def _rest_of_buckets(members: DataFrame, groups: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
+def _rest_of_buckets(tables: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs of a bucket's members that are still in different components."""
-    placed = members.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
-    placed = placed.join(mixed, "bucket", "left_semi").select("bucket", "id", "component")
+    mixed = tables.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
+    placed = tables.join(mixed, "bucket", "left_semi").select("bucket", "id", "component")
     pairs = None
     for level in range(_LEVELS):
         sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.min("component").alias("x"), F.max("component").alias("y"))
