@@ -86,7 +86,8 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
             found = [shingle_set(text, size).tobytes() for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], names=["id", "shingles"])
 
-    return docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "id long, shingles binary")
+    # not a semi join: Spark would put that before the filter and shuffle every text
+    return docs.join(wanted, "doc_id").mapInArrow(sets, "id long, shingles binary")
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int, scratch: Scratch, name: str) -> DataFrame:
