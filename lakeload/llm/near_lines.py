@@ -1,32 +1,70 @@
-"""Near copies of lines: one line of each group stays in the corpus.
-
-Everything here is DataFrame functions, so it runs inside the JVM.
-"""
+"""Near copies of lines: one line of each group stays in the corpus."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.llm.alike import similar
 from lakeload.llm.components import connected_components
 from lakeload.llm.scratch import Scratch
-
-#: Twelve minhashes in bands of two: lines with a similarity of 0.85 meet in a band with
-#: probability 1 - (1 - 0.85^2)^6 = 0.9996.
-_BANDS = 6
-_SEEDS = [(0x9E3779B97F4A7C15 * (i + 1)) % (1 << 64) - (1 << 63) for i in range(2 * _BANDS)]
-#: Up to nine characters from the start of each word.
-_SHINGLE = r"(?<!\S)(?=(\S.{0,8}))"
-
-
-def _shingles(line: Column) -> Column:
-    """Hashes of a line's character shingles, one for each word start."""
-    return F.transform(F.regexp_extract_all(line, F.lit(_SHINGLE), F.lit(1)), lambda x: F.xxhash64(x))
-
-
-def _lowest(hashes: str, seed: int) -> Column:
-    """The minhash of a set in the order that a seed gives."""
-    return F.array_min(F.transform(hashes, lambda x: x.bitwiseXOR(F.lit(seed))))
+from lakeload.llm.shingles import mix
+
+#: Twelve bands of four minhashes: lines with a similarity of 0.85 meet in a band with
+#: probability 1 - (1 - 0.85^4)^12 = 0.9999.
+_BANDS, _ROWS = 12, 4
+_SEEDS = (mix(np.arange(1, _BANDS * _ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+#: Characters of a shingle. One starts at every character that has enough after it.
+_SIZE = 7
+#: About so many characters are hashed at once, to stay in the processor's cache.
+_CHUNK = 1 << 17
+
+
+def _hashed(lines: list[str]):
+    """Shingle hashes of some lines at a time, with the place where each line's begin."""
+    start = 0
+    while start < len(lines):
+        end, room = start, _CHUNK
+        while end < len(lines) and (room > 0 or end == start):
+            room -= len(lines[end])
+            end += 1
+        # a shorter line is one shingle; no line holds the character that fills it up
+        some = [line.ljust(_SIZE, "\n") for line in lines[start:end]]
+        codes = np.frombuffer("".join(some).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        hashes = np.zeros(len(codes) - _SIZE + 1, np.uint64)
+        for i in range(_SIZE):
+            hashes *= np.uint64(0x9E3779B97F4A7C15)
+            hashes += codes[i : i + len(hashes)]
+        lengths = np.array([len(line) for line in some])
+        inside = np.ones(len(codes), bool)
+        for i in range(1, _SIZE):
+            inside[np.cumsum(lengths) - i] = False
+        counts = lengths - _SIZE + 1
+        yield mix(hashes[inside[: len(hashes)]]), np.cumsum(counts) - counts
+        start = end
+
+
+def line_sets(lines: list[str]) -> list[np.ndarray]:
+    """Sorted distinct hashes of each line's character shingles."""
+    return [np.unique(one) for hashes, starts in _hashed(lines) for one in np.split(hashes, starts[1:])]
+
+
+def _sign(batches):
+    """The band keys of every line."""
+    for batch in batches:
+        keys = []
+        for hashes, starts in _hashed(batch["line"].to_pylist()):
+            short = (hashes >> np.uint64(32)).astype(np.uint32)
+            lowest = np.stack([np.minimum.reduceat(short * seed, starts) for seed in _SEEDS]).astype(np.uint64)
+            key = np.repeat(np.arange(_BANDS, dtype=np.uint64)[:, None], len(starts), axis=1)
+            for row in range(_ROWS):
+                key = mix(key * np.uint64(0x9E3779B97F4A7C15) + lowest[row::_ROWS] + np.uint64(1))
+            keys.append(np.ascontiguousarray(key.T).view(np.int64))
+        keys = np.concatenate(keys) if keys else np.zeros((0, _BANDS), np.int64)
+        bands = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * _BANDS, pa.int32()), pa.array(keys.ravel()))
+        yield pa.RecordBatch.from_arrays([batch["node"], bands], names=["node", "bands"])
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -41,11 +79,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _links(lines: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     """Pairs of different lines whose shingle sets are alike."""
-    hashes = lines.select("node", _shingles(F.col("line")).alias("h"))
-    lowest = [_lowest("h", seed) for seed in _SEEDS]
-    bands = [F.xxhash64(F.lit(i), lowest[2 * i], lowest[2 * i + 1]).alias(f"band{i}") for i in range(_BANDS)]
-    signed = hashes.select("node", *bands).groupBy("node").agg(*(F.min(f"band{i}").alias(f"band{i}") for i in range(_BANDS)))
-    keys = scratch.keep(signed, "bands").select("node", F.explode(F.array(*(f"band{i}" for i in range(_BANDS)))).alias("band"))
+    signed = lines.select("node", "line").mapInArrow(_sign, "node binary, bands array<long>").groupBy("node").agg(F.first("bands").alias("bands"))
+    keys = scratch.keep(signed, "bands").select("node", F.explode("bands").alias("band"))
 
     shared = keys.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
     shared = scratch.keep(shared, "shared")
@@ -57,18 +92,17 @@ def _links(lines: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = lines.select("node", "line").join(wanted, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
-    sets = scratch.keep(texts.select("node", F.array_distinct(_shingles(F.col("line"))).alias("h")), "sets")
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("h").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("h").alias("y")), "b")
-    common = F.size(F.array_intersect("x", "y"))
-    return scratch.keep(both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
+    texts = scratch.keep(texts, "texts")
+    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b")
+    return scratch.keep(both.where(similar(F.col("x"), F.col("y"), line_sets, percent)).select("a", "b"), "links")
 
 
 def drop_near_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Keep one line of each group of equal or nearly equal lines.
 
-    Lines are compared without outer spaces and upper case. A line's shingles are the
-    strings of up to nine characters that start at its words; two lines are linked if
-    their sets are ``percent`` % alike (Jaccard). Of each connected group the first line
+    Lines are compared without outer spaces and upper case. A line's shingles are
+    all its strings of seven characters, or the line itself if it is shorter; two lines are
+    linked if their sets are ``percent`` % alike (Jaccard). Of each connected group the first line
     stays, by doc_id and position. Lines without visible characters always stay.
 
     Returns all rows and columns of ``docs`` with the shortened ``text``, as a struct

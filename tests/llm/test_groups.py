@@ -78,6 +78,13 @@ def test_one_of_each_group_of_near_lines_stays(spark, odd_docs, no_docs):
     assert near_lines.drop_near_lines(no_docs).count() == 0
 
 
+def test_lines_without_spaces_are_compared_whole(spark):
+    # addresses, ids and a sentence made up for the test
+    lines = ["https://example.org/atlas/rivers-of-the-north", "https://example.org/shop/cart?item=99812", "andththwhes.", "andththwhwh.", "今日は朝から雨が降っていたので家で本を読みました", "今日は朝から雨が降っていたが昼には晴れて散歩に出かけた"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.record.doc_id: r.record.text for r in near_lines.drop_near_lines(docs).collect()} == dict(enumerate(lines))
+
+
 def test_shards_hold_every_row_once_in_random_order(spark, odd_docs, no_docs):
     docs = odd_docs.unionByName(spark.range(500).selectExpr("id + 100 doc_id", "repeat('t', int(id % 90)) text", "'en' lang", "'' component_id", "1 bucket"))
     make = lambda: shuffled_shards.write_shuffled_shards(docs, new_run_dir(spark, "test-shards"), shards=7, bucket_bytes=4096).collect()
