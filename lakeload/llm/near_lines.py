@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.llm.alike import similar
+from lakeload.llm.alike import links_across, similar
 from lakeload.llm.components import connected_components
 from lakeload.llm.scratch import Scratch
 from lakeload.llm.shingles import mix
@@ -94,7 +94,13 @@ def _links(lines: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     texts = lines.select("node", "line").join(wanted, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
     texts = scratch.keep(texts, "texts")
     both = pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b")
-    return scratch.keep(both.where(similar(F.col("x"), F.col("y"), line_sets, percent)).select("a", "b"), "links")
+    links = scratch.keep(both.where(similar(F.col("x"), F.col("y"), line_sets, percent)).select("a", "b"), "links")
+
+    # of four lines or more, two may not have met; those that links join need not
+    more = keys.join(shared.where("n > 3").select("band"), "band").join(connected_components(links, scratch, "first"), "node", "left")
+    more = more.select(F.col("band").alias("bucket"), F.col("node").alias("id"), F.coalesce("component", "node").alias("component"))
+    contents = texts.select(F.col("node").alias("id"), F.col("line").alias("content"))
+    return links.unionByName(scratch.keep(links_across(more, contents, line_sets, percent), "more-links"))
 
 
 def drop_near_lines(docs: DataFrame, percent: int = 85) -> DataFrame:

@@ -85,6 +85,22 @@ def test_lines_without_spaces_are_compared_whole(spark):
     assert {r.record.doc_id: r.record.text for r in near_lines.drop_near_lines(docs).collect()} == dict(enumerate(lines))
 
 
+def family(rng, n, own, edits):
+    """Made-up word lists that share a template; the last is a copy of one in the middle with a few edits."""
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(6))
+    template = [word() for _ in range(100)]
+    made = [template[: 100 - own] + [word() for _ in range(own)] for _ in range(n)]
+    return made + [made[n // 2][: 100 - edits] + [word() for _ in range(edits)]]
+
+
+def test_near_lines_are_found_in_a_large_family(spark):
+    rng = random.Random(5)
+    lines = [line for _ in range(12) for line in family(rng, 300, 12, 7)]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    found = {r.record.doc_id for r in near_lines.drop_near_lines(docs).where("lines_removed = 1").collect()}
+    assert found == set(range(300, len(lines), 301))
+
+
 def test_shards_hold_every_row_once_in_random_order(spark, odd_docs, no_docs):
     docs = odd_docs.unionByName(spark.range(500).selectExpr("id + 100 doc_id", "repeat('t', int(id % 90)) text", "'en' lang", "'' component_id", "1 bucket"))
     make = lambda: shuffled_shards.write_shuffled_shards(docs, new_run_dir(spark, "test-shards"), shards=7, bucket_bytes=4096).collect()
