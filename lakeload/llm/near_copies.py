@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.llm.alike import links_across
 from lakeload.llm.components import connected_components
 from lakeload.llm.scratch import Scratch
 from lakeload.llm.shingles import mix, shingle_set
@@ -23,11 +24,8 @@ KEYS = 12
 _FIRST_TABLES = 3
 #: Bits of the filter that keeps texts without a candidate out of the shuffle: 8 MB at most.
 _FILTER_BITS = 1 << 25
-#: Buckets up to this size are compared fully, larger ones are split by further keys.
+#: Buckets up to this size are compared by pairs, larger ones in blocks.
 _SMALL = 24
-#: How often a large bucket is split. Its members then share ten minhashes or more, and
-#: each is compared with the smallest one.
-_LEVELS = 3
 _SEEDS = mix(np.arange(1, 4 * KEYS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -113,8 +111,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     Equal sets are merged first, so copies never meet in a bucket. A few tables then link
     their buckets' members to the smallest one, which joins most of each large group. All
     tables follow, and each bucket compares two members from different components. Where
-    a bucket still holds several components, its members are compared across them: fully
-    in small buckets; in large ones after splitting them by further keys.
+    a bucket still holds several components, its members are all compared across them, in
+    large buckets by blocks that separate tasks take.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-copies")
@@ -130,7 +128,14 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
         F.min("component").alias("x"), F.max("component").alias("y"), F.min_by("id", "component").alias("a"), F.max_by("id", "component").alias("b"))
     links = links.unionByName(_confirmed(docs, ends.where("x < y").select("a", "b").distinct(), size, percent, scratch, "ends"))
     groups = connected_components(links, scratch, "ends")
-    late = _confirmed(docs, _rest_of_buckets(_tables(keys, groups), classes, scratch), size, percent, scratch, "rest")
+    small, large = _rest_of_buckets(_tables(keys, groups), scratch)
+    late = _confirmed(docs, small, size, percent, scratch, "rest")
+    if not large.isEmpty():
+        # who meets in a table shares its first key, so these few buckets hold every pair
+        placed = keys.where(F.col("i") < KEYS).join(large, "id").select(F.xxhash64("i", "x").alias("bucket"), "id", "component")
+        sets = _shingle_sets(docs, large.select(F.col("id").alias("doc_id")), size).withColumnRenamed("shingles", "content")
+        stored = lambda contents: [np.frombuffer(x, np.uint64) for x in contents]
+        late = late.unionByName(scratch.keep(links_across(placed, scratch.keep(sets, "large-sets"), stored, percent), "large-links"))
     if not late.isEmpty():
         groups = connected_components(links.unionByName(late), scratch, "all")
 
@@ -166,21 +171,12 @@ def _tables(keys: DataFrame, groups: DataFrame) -> DataFrame:
     return left.join(right, "id").select("id", "component", F.xxhash64("i", "x", "j", "y").alias("bucket"))
 
 
-def _rest_of_buckets(tables: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pairs of a bucket's members that are still in different components."""
-    mixed = tables.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
-    placed = tables.join(mixed, "bucket", "left_semi").select("bucket", "id", "component")
-    pairs = None
-    for level in range(_LEVELS):
-        sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.min("component").alias("x"), F.max("component").alias("y"))
-        sized = scratch.keep(placed.join(sizes.where("x < y"), "bucket").select("bucket", "id", "component", "n", "low"), f"mixed-{level}")
-        # similar documents fill many buckets with the same members, of which one is enough
-        small = sized.where(F.col("n") <= _SMALL).groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("id", "component"))).alias("members"))
-        small = small.select("members").distinct().select("members", F.explode("members").alias("a")).select("a", F.explode("members").alias("b"))
-        found = small.where("a.id < b.id and a.component <> b.component").select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-        large = sized.where(F.col("n") > _SMALL)
-        found = found.unionByName(large.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b"))).distinct()
-        pairs = found if pairs is None else pairs.unionByName(found)
-        further = F.slice("keys", 1 + 8 * level, 8)
-        placed = large.join(classes.select("id", F.posexplode(further).alias("i", "x")), "id").select(F.xxhash64("bucket", "i", "x").alias("bucket"), "id", "component")
-    return pairs.distinct()
+def _rest_of_buckets(tables: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Of buckets that hold several components: pairs in small ones, ``id, component`` in large ones."""
+    sizes = tables.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+    mixed = scratch.keep(tables.join(sizes.where("x < y"), "bucket").select("bucket", "id", "component", "n"), "mixed")
+    # similar documents fill many buckets with the same members, of which one is enough
+    small = mixed.where(F.col("n") <= _SMALL).groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("id", "component"))).alias("members"))
+    small = small.select("members").distinct().select("members", F.explode("members").alias("a")).select("a", F.explode("members").alias("b"))
+    pairs = small.where("a.id < b.id and a.component <> b.component").select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    return pairs, scratch.keep(mixed.where(F.col("n") > _SMALL).select("id", "component").distinct(), "large")

@@ -101,6 +101,13 @@ def test_near_lines_are_found_in_a_large_family(spark):
     assert found == set(range(300, len(lines), 301))
 
 
+def test_near_copies_are_found_in_a_large_family(spark):
+    rng = random.Random(6)
+    texts = [" ".join(words) for _ in range(12) for words in family(rng, 300, 15, 13)]
+    found = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("not kept").collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - 150 for i in range(300, len(texts), 301)}
+
+
 def test_shards_hold_every_row_once_in_random_order(spark, odd_docs, no_docs):
     docs = odd_docs.unionByName(spark.range(500).selectExpr("id + 100 doc_id", "repeat('t', int(id % 90)) text", "'en' lang", "'' component_id", "1 bucket"))
     make = lambda: shuffled_shards.write_shuffled_shards(docs, new_run_dir(spark, "test-shards"), shards=7, bucket_bytes=4096).collect()
