@@ -100,6 +100,10 @@ def conform(value: Column, src: T.DataType, dst: T.DataType) -> Column:
             else:
                 fields.append(conform(value.getField(match.name), match.dataType, f.dataType).alias(f.name))
         return F.when(value.isNull(), F.lit(None).cast(dst)).otherwise(F.struct(*fields))
+    if isinstance(src, T.ArrayType) and isinstance(dst, T.ArrayType):
+        return F.transform(value, lambda x: conform(x, src.elementType, dst.elementType))
+    if isinstance(src, T.MapType) and isinstance(dst, T.MapType) and same_type(src.keyType, dst.keyType):
+        return F.transform_values(value, lambda _, x: conform(x, src.valueType, dst.valueType))
     return value.cast(dst)
 
 

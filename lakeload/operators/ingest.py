@@ -11,7 +11,7 @@
    ignoring case and the table's spelling wins. A conflict fails the load before any
    change. New columns are then added in one schema change, the batch is conformed
    to the table's columns read after that change (absent columns as typed nulls) and
-   the date's partition is replaced whole;
+   the date's partition is replaced whole, in one step;
 6. the partition's rows are counted from the stored table.
 
 ``ingest_interval`` runs it for every dataset of an interval, several tables at once,
@@ -39,8 +39,10 @@ from lakeload.functions.columns import (
     schema_changes,
     stamp_ingested_date,
 )
-from lakeload.operators import tables
-from lakeload.operators.tables import Warehouse
+from lakeload.operators import tables, versions
+from lakeload.operators.erasure import without_erased_users
+from lakeload.operators.load_reports import record_runs
+from lakeload.operators.tables import NameClashError, Warehouse
 from lakeload.sources import listing
 from lakeload.sources.readers import (
     SUPPORTED_FORMATS,
@@ -85,7 +87,7 @@ class Batch:
     schema_json: str | None = None
 
 
-def _report(batch: Batch, action: str, added=(), backfilled=(), row_count=None, error=None) -> dict:
+def report_of(batch: Batch, action: str, added=(), backfilled=(), row_count=None, error=None) -> dict:
     fmt = batch.source_format.lower() if batch.source_format else batch.source_format
     return {
         "batch_schema": batch.schema_json,
@@ -97,6 +99,7 @@ def _report(batch: Batch, action: str, added=(), backfilled=(), row_count=None,
         "backfilled_columns": list(backfilled),
         "row_count": row_count,
         "error": error,
+        "finished_at": versions.now().isoformat(),
     }
 
 
@@ -118,22 +121,23 @@ def ingest_table(spark: SparkSession, wh: Warehouse, batch: Batch, hook: Hook |
     """Load one batch; returns its report. Raises on a failed load, changing nothing."""
     step = hook or (lambda *_: None)
     fmt = batch.source_format
+    wh.check_name(spark, batch.table)
     if fmt is not None and fmt.lower() not in SUPPORTED_FORMATS:
-        raise UnsupportedFormatError(f"unsupported source format {fmt!r} for dataset {batch.table}")
+        raise UnsupportedFormatError(f"dataset {batch.table}: unsupported source format {fmt!r}")
     df = read_batch(spark, batch.files, fmt)
     if df is not None:
         batch.schema_json = df.schema.json()
     step("read", batch.table, batch.ingested_date)
     if df is None or _is_empty(df, fmt):
-        return _report(batch, "skipped", row_count=_stored_count(spark, wh, batch))
-    stamped = stamp_ingested_date(df, batch.ingested_date)
+        return report_of(batch, "skipped", row_count=_stored_count(spark, wh, batch))
+    stamped = without_erased_users(stamp_ingested_date(df, batch.ingested_date), wh)
     if not wh.exists(spark, batch.table):
         step("create", batch.table, batch.ingested_date)
-        tables.create_table(spark, wh, batch.table, stamped)
+        tables.create_table(spark, wh, batch.table, stamped, batch.ingested_date)
         added = sorted(c for c in stamped.columns if c != PARTITION_COLUMN)
         step("count", batch.table, batch.ingested_date)
         count = tables.partition_count(spark, wh, batch.table, batch.ingested_date)
-        return _report(batch, "created", added, [], count)
+        return report_of(batch, "created", added, [], count)
     target = tables.scan_table(spark, wh, batch.table).schema
     new, missing, conflicts, _ = schema_changes(stamped.schema, target)
     if conflicts:
@@ -142,17 +146,20 @@ def ingest_table(spark: SparkSession, wh: Warehouse, batch: Batch, hook: Hook |
     tables.add_columns(spark, wh, batch.table, new)
     evolved = tables.scan_table(spark, wh, batch.table).schema
     step("write", batch.table, batch.ingested_date)
-    tables.overwrite_partition(spark, wh, batch.table, backfill_and_align(stamped, evolved))
+    tables.overwrite_partition(spark, wh, batch.table, backfill_and_align(stamped, evolved), batch.ingested_date,
+                               lambda: step("switch", batch.table, batch.ingested_date))
     step("count", batch.table, batch.ingested_date)
     count = tables.partition_count(spark, wh, batch.table, batch.ingested_date)
-    return _report(batch, "overwritten", sorted(f.name for f in new), missing, count)
+    return report_of(batch, "overwritten", sorted(f.name for f in new), missing, count)
 
 
 def failure_reason(error: BaseException) -> str:
     if isinstance(error, TypeConflictError):
         return "type_conflict"
+    if isinstance(error, NameClashError):
+        return "name_clash"
     if isinstance(error, UnsupportedFormatError):
-        return "unsupported_format"
+        return "mixed_format" if str(error).endswith(" 'mixed'") else "unsupported_format"
     if is_header_mismatch(error):
         return "header_mismatch"
     return "error"
@@ -168,7 +175,7 @@ def try_ingest(spark: SparkSession, wh: Warehouse, batch: Batch, hook: Hook | No
     except StopLoad:
         raise
     except Exception as error:  # reported per table; the run raises after all loads
-        return _report(batch, "failed", error=f"{failure_reason(error)}: {error}")
+        return report_of(batch, "failed", error=f"{failure_reason(error)}: {error}")
 
 
 class StopLoad(Exception):
@@ -208,7 +215,7 @@ def ingest_batches(
     Different tables load concurrently (at most ``max_parallel`` at a time) from
     driver threads of the same session; each load's read and write are Spark jobs.
     Batches already recorded in ``progress`` are skipped. All loads finish before a
-    failure is raised.
+    failure is raised, and every load's report is added to the warehouse's load reports.
     """
     wh.ensure_namespace(spark)
     by_table: dict[str, list[Batch]] = {}
@@ -216,6 +223,7 @@ def ingest_batches(
         by_table.setdefault(b.table, []).append(b)
     done = progress.completed() if progress else {}
     reports: list[dict] = []
+    loaded: list[dict] = []
     lock = threading.Lock()
     stop: list[BaseException] = []
 
@@ -237,9 +245,11 @@ def ingest_batches(
                 progress.record(rep)
             with lock:
                 reports.append(rep)
+                loaded.append(rep)
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
         list(pool.map(run_table, by_table.values()))
+    record_runs(wh, loaded)
     if stop:
         raise stop[0]
     reports.sort(key=lambda r: (r["ingested_date"], r["table_name"]))

@@ -1,31 +1,40 @@
 """Raw tables: Spark catalog tables stored as Snappy Parquet, partitioned by load date.
 
 A ``Warehouse`` names where table folders live and the namespace they are
-registered in. Tables are created with three storage options kept on the table:
-``path``, ``compression=snappy`` and ``partitionOverwriteMode=dynamic``. The last one
-makes ``insertInto(..., overwrite=True)`` replace only the dates present in the
-written rows, without touching the caller's session settings; every overwrite first
-confirms the option is on the table and refuses otherwise, because a static
-overwrite would delete every other date.
+registered in. A partition is replaced by writing a new version of it and then setting
+its location in the catalog (see ``lakeload.operators.versions``), so readers and
+stopped writes never meet a half-replaced partition, and replaced rows stay readable by
+moment. Tables also keep the option ``partitionOverwriteMode=dynamic``, so that a user's
+own ``INSERT OVERWRITE`` replaces only the dates it writes.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload import fsutil
-from lakeload.functions.columns import PARTITION_COLUMN, col
+from lakeload.functions.columns import PARTITION_COLUMN, backfill_and_align, col
 from lakeload.functions.types import ddl_type, quote
+from lakeload.operators import versions
 from lakeload.session import reader_session
 
 SCHEMA_FILE = "_lakeload_schema.json"
 
+#: Table property that keeps the dataset's name as its folder spells it.
+DATASET_PROPERTY = "lakeload.dataset"
+
+
+class NameClashError(ValueError):
+    """Two datasets whose names differ only in case would share one table."""
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -54,9 +63,20 @@ class Warehouse:
         return spark.catalog.tableExists(self.table(name))
 
     def tables(self, spark: SparkSession) -> list[str]:
+        """Names of all datasets with a table, as their folders spell them."""
         if not spark.catalog.databaseExists(self.namespace):
             return []
-        return sorted(t.name for t in spark.catalog.listTables(self.namespace))
+        return sorted(self.dataset(spark, t.name) for t in spark.catalog.listTables(self.namespace))
+
+    def dataset(self, spark: SparkSession, name: str) -> str:
+        """The dataset that the table of ``name`` holds."""
+        kept = spark.sql(f"SHOW TBLPROPERTIES {self.table(name)}").where(F.col("key") == DATASET_PROPERTY).first()
+        return kept["value"] if kept else name
+
+    def check_name(self, spark: SparkSession, name: str) -> None:
+        """Refuse a dataset whose table belongs to another one, such as ``Orders`` beside ``orders``."""
+        if self.exists(spark, name) and (owner := self.dataset(spark, name)) != name:
+            raise NameClashError(f"dataset {name!r} has the table name of dataset {owner!r}, which is stored already")
 
 
 def refresh(spark: SparkSession, wh: Warehouse, name: str) -> None:
@@ -75,20 +95,39 @@ def _save_schema(wh: Warehouse, spark: SparkSession, name: str) -> None:
     fsutil.write_text(fsutil.join(wh.path(name), SCHEMA_FILE), schema.json())
 
 
-def create_table(spark: SparkSession, wh: Warehouse, name: str, df: DataFrame) -> None:
+def define_table(spark: SparkSession, wh: Warehouse, name: str, schema: T.StructType,
+                 folders: dict[str, str], catalog_name: str | None = None) -> None:
+    """Register a table with its columns, options and the folder of each partition."""
+    wh.ensure_namespace(spark)
+    table = catalog_name or wh.table(name)
+    columns = ", ".join(f"{quote(f.name)} {ddl_type(f.dataType)}" for f in schema.fields)
+    owner = name.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {table} ({columns}) USING parquet "
+        f"PARTITIONED BY ({quote(PARTITION_COLUMN)}) LOCATION '{wh.path(name)}' "
+        "OPTIONS ('compression' 'snappy', 'partitionOverwriteMode' 'dynamic') "
+        f"TBLPROPERTIES ('{DATASET_PROPERTY}' '{owner}')"
+    )
+    if folders:
+        spark.sql(f"ALTER TABLE {table} ADD " + " ".join(
+            f"{_partition(date)} LOCATION '{folder}'" for date, folder in sorted(folders.items())))
+
+
+def _partition(date: str) -> str:
+    text = date.replace("\\", "\\\\").replace("'", "\\'")
+    return f"PARTITION ({quote(PARTITION_COLUMN)} = '{text}')"
+
+
+def create_table(spark: SparkSession, wh: Warehouse, name: str, df: DataFrame, ingested_date: str) -> None:
     """Create ``name`` from its first stamped batch; refuse when it already exists."""
     wh.ensure_namespace(spark)
     if wh.exists(spark, name):
         raise ValueError(f"table {wh.namespace}.{name} already exists")
-    (
-        df.writeTo(wh.table(name))
-        .using("parquet")
-        .option("path", wh.path(name))
-        .option("compression", "snappy")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionedBy(F.col(PARTITION_COLUMN))
-        .create()
-    )
+    columns = [f for f in df.schema.fields if f.name != PARTITION_COLUMN]
+    schema = T.StructType(columns + [T.StructField(PARTITION_COLUMN, T.StringType())])
+    folder = versions.write_version(df, wh.path(name), ingested_date)
+    define_table(spark, wh, name, schema, {ingested_date: folder})
+    versions.note_switch(wh.path(name), schema, {ingested_date: folder})
     refresh(spark, wh, name)
     _save_schema(wh, spark, name)
 
@@ -106,17 +145,6 @@ def table_properties(spark: SparkSession, wh: Warehouse, name: str) -> dict[str,
     return {"format": info.get("Provider", ""), **options}
 
 
-def _check_dynamic(spark: SparkSession, wh: Warehouse, name: str) -> None:
-    props = table_properties(spark, wh, name)
-    if props.get("partitionOverwriteMode", "").lower() != "dynamic" and (
-        spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static").lower() != "dynamic"
-    ):
-        raise RuntimeError(
-            f"refusing to overwrite {wh.namespace}.{name}: dynamic partition overwrite is not set, "
-            "so every other date would be deleted"
-        )
-
-
 def add_columns(spark: SparkSession, wh: Warehouse, name: str, fields: list[T.StructField]) -> None:
     """Add columns in one schema change; stored files are not rewritten."""
     if not fields:
@@ -127,15 +155,47 @@ def add_columns(spark: SparkSession, wh: Warehouse, name: str, fields: list[T.St
     _save_schema(wh, spark, name)
 
 
-def overwrite_partition(spark: SparkSession, wh: Warehouse, name: str, df: DataFrame) -> None:
-    """Replace the partitions present in ``df`` (already in table order); others survive.
+def overwrite_partition(spark: SparkSession, wh: Warehouse, name: str, df: DataFrame, ingested_date: str,
+                        before_switch: Callable[[], None] = lambda: None) -> None:
+    """Replace one date's rows by ``df`` (already in table order); all other dates stay as they are.
 
-    Spark writes the new files to a staging folder and swaps each partition folder at
-    commit, so a failed write leaves the old rows in place.
+    The new files are complete before the partition's location is switched to them, so a
+    write that fails or stops leaves the old rows in place. ``before_switch`` is called
+    between the two.
     """
-    _check_dynamic(spark, wh, name)
-    df.write.insertInto(wh.table(name), overwrite=True)
+    folder = versions.write_version(df, wh.path(name), ingested_date)
+    before_switch()
+    switch_partitions(spark, wh, name, {ingested_date: folder})
+
+
+def switch_partitions(spark: SparkSession, wh: Warehouse, name: str, folders: dict[str, str | None],
+                      moved: dict[str, str] | None = None) -> datetime:
+    """Point partitions to other folders, each in one step; a null folder drops the partition."""
+    table = wh.table(name)
+    for date, folder in sorted(folders.items()):
+        if folder is None:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {_partition(date)}")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {_partition(date)} LOCATION '{folder}'")
+            spark.sql(f"ALTER TABLE {table} {_partition(date)} SET LOCATION '{folder}'")
+    moment = versions.note_switch(wh.path(name), spark.table(table).schema, folders, moved)
     refresh(spark, wh, name)
+    return moment
+
+
+def scan_table_as_of(spark: SparkSession, wh: Warehouse, name: str, moment: datetime,
+                     missing_ok: bool = False) -> DataFrame | None:
+    """The rows and columns that the table had at ``moment``; later loads leave no trace.
+
+    Raises ``ValueError`` when the table did not exist yet (None with ``missing_ok``), or
+    when rows of that moment have left storage.
+    """
+    then = versions.snapshot(wh.path(name), moment)
+    if then is None and missing_ok:
+        return None
+    if then is None:
+        raise ValueError(f"table {wh.namespace}.{name} did not exist at {moment}")
+    return versions.read_folders(spark, then.schema, list(then.folders.values())).drop(versions.VERSION_COLUMN)
 
 
 def scan_table(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
@@ -175,52 +235,109 @@ def compact_partition(
     """Rewrite one date's files into few large ones without changing its rows.
 
     Spark balances the files by size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``),
-    so a date of any size is rewritten by as many tasks as it needs.
-
-    The rows are materialised to a checkpoint first so the rewrite does not read the
-    folder it replaces; the swap is the same dynamic overwrite as a load, so readers
-    see the old or the new files and other dates are untouched.
+    so a date of any size is rewritten by as many tasks as it needs. Readers see the old or
+    the new files, never both, and other dates are untouched.
     """
     rows = scan_partition(spark, wh, name, ingested_date)
-    frozen = rows.checkpoint(eager=True)
-    overwrite_partition(spark, wh, name, frozen.hint("rebalance"))
+    overwrite_partition(spark, wh, name, rows.hint("rebalance"), ingested_date)
     return scan_partition(spark, wh, name, ingested_date)
 
 
 def partition_files(spark: SparkSession, wh: Warehouse, name: str, ingested_date: str) -> int:
-    """Number of data files in one partition folder."""
-    folder = fsutil.join(wh.path(name), f"{PARTITION_COLUMN}={ingested_date}")
-    return sum(1 for n, _, is_dir in fsutil.list_dir(folder) if not is_dir and not n.startswith((".", "_")))
+    """Number of data files in one partition."""
+    return len(scan_partition(spark, wh, name, ingested_date).inputFiles())
 
 
 def reattach_table(spark: SparkSession, wh: Warehouse, name: str, folder: str | None = None) -> None:
     """Register an existing table folder in ``wh``'s namespace with its options and partitions.
 
-    The column list comes from the schema file kept beside the data (or, failing that,
-    from the merged Parquet footers); ``ingested_date`` is declared as text so it never
-    turns into a date. Partitions are recovered from the folder names.
+    The table's log names its columns and the current folder of each partition. A folder
+    without a log gets its columns from the schema file kept beside the data (or, failing
+    that, from the merged Parquet footers) and its partitions from the folder names.
+    ``ingested_date`` is declared as text so it never turns into a date.
     """
-    wh.ensure_namespace(spark)
     location = folder or wh.path(name)
+    here = Warehouse(location.rstrip("/").rsplit("/", 1)[0], wh.namespace)
+    current = versions.snapshot(location)
     saved = fsutil.read_text(fsutil.join(location, SCHEMA_FILE))
     if saved is not None:
         schema = T.StructType.fromJson(json.loads(saved))
+    elif current is not None:
+        schema = current.schema
     else:
         data = spark.read.option("mergeSchema", True).parquet(location).schema
         schema = T.StructType(
             [f for f in data.fields if f.name != PARTITION_COLUMN]
             + [T.StructField(PARTITION_COLUMN, T.StringType())]
         )
-    columns = ", ".join(f"{quote(f.name)} {ddl_type(f.dataType)}" for f in schema.fields)
-    spark.sql(
-        f"CREATE TABLE {wh.table(name)} ({columns}) USING parquet "
-        f"PARTITIONED BY ({quote(PARTITION_COLUMN)}) LOCATION '{location}' "
-        "OPTIONS ('compression' 'snappy', 'partitionOverwriteMode' 'dynamic')"
-    )
-    spark.catalog.recoverPartitions(wh.table(name))
+    wh.ensure_namespace(spark)
+    define_table(spark, here, name, schema, current.folders if current else {})
+    if current is None:
+        spark.catalog.recoverPartitions(wh.table(name))
     refresh(spark, wh, name)
 
 
+def branch_table(spark: SparkSession, source: Warehouse, name: str, wh: Warehouse) -> None:
+    """Register in ``wh`` a table with the present and past rows of another, without copying them.
+
+    Later writes to either table leave the other as it is. Rows that are deleted from the
+    source's storage are gone from the branch too.
+    """
+    current = versions.snapshot(source.path(name))
+    define_table(spark, wh, name, scan_table(spark, source, name).schema, current.folders)
+    versions.copy_log(source.path(name), wh.path(name))
+    refresh(spark, wh, name)
+    _save_schema(wh, spark, name)
+
+
+def restore_table(spark: SparkSession, wh: Warehouse, name: str, moment: datetime) -> None:
+    """Give a table the rows it held at ``moment``; what this replaces stays readable by moment.
+
+    Partitions are pointed back to their former files. Only a column whose type has changed
+    since makes them be written again. Columns added since stay and read null; a table that
+    did not exist yet keeps none of its partitions.
+    """
+    path = wh.path(name)
+    now, then = versions.snapshot(path), versions.snapshot(path, moment)
+    folders: dict[str, str | None] = {date: None for date in now.folders}
+    if then is not None:
+        schema = scan_table(spark, wh, name).schema
+        types = {f.name: f.dataType for f in schema.fields}
+        changed = {d: f for d, f in then.folders.items() if now.folders.get(d) != f}
+        if changed and any(types[f.name] != f.dataType for f in then.schema.fields):
+            rows = versions.read_folders(spark, then.schema, list(changed.values()))
+            changed = versions.write_versions(backfill_and_align(rows, schema), path, sorted(changed))
+        folders |= then.folders | changed
+    folders = {date: folder for date, folder in folders.items() if now.folders.get(date) != folder}
+    if folders:
+        switch_partitions(spark, wh, name, folders)
+
+
+def retype_table(spark: SparkSession, wh: Warehouse, name: str, schema: T.StructType,
+                 replaced: dict[str, str]) -> None:
+    """Give a table the columns and types of ``schema`` and carry all stored values over.
+
+    ``replaced`` names dates whose new versions are written already. All other partitions
+    are rewritten before anything changes for readers; then a table with the new types
+    takes the old one's name. Earlier moments stay readable with their own types.
+    """
+    old = scan_table(spark, wh, name)
+    dates = sorted({r[0] for r in old.select(PARTITION_COLUMN).distinct().collect()} - set(replaced))
+    rest = old.where(F.col(PARTITION_COLUMN).isin(dates))
+    folders = replaced | (versions.write_versions(backfill_and_align(rest, schema), wh.path(name), dates) if dates else {})
+    table = wh.table(name)
+    fresh, spare = (f"{table[:-1]}__{word}`" for word in ("retyped", "replaced"))
+    for unfinished in (fresh, spare):
+        spark.sql(f"DROP TABLE IF EXISTS {unfinished}")
+    define_table(spark, wh, name, schema, folders, fresh)
+    spark.sql(f"ALTER TABLE {table} RENAME TO {spare}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
+    spark.sql(f"DROP TABLE {spare}")
+    versions.note_switch(wh.path(name), schema, folders)
+    refresh(spark, wh, name)
+    _save_schema(wh, spark, name)
+
+
 def _union(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], schema)
@@ -236,20 +353,3 @@ union_all = _union
 def column_type_rows(schema: T.StructType) -> list[tuple[int, str, str]]:
     """(position, name, type string) for each column, 1-based."""
     return [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
-
-
-__all__ = [
-    "Warehouse",
-    "create_table",
-    "add_columns",
-    "overwrite_partition",
-    "scan_table",
-    "scan_partition",
-    "partition_count",
-    "partition_counts",
-    "preview_table",
-    "compact_partition",
-    "reattach_table",
-    "table_properties",
-    "col",
-]

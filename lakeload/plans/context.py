@@ -5,13 +5,17 @@ from __future__ import annotations
 import threading
 import uuid
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeload import fsutil
-from lakeload.operators.ingest import Progress, ingest_batches, plan_batches
+from lakeload.operators import tables, versions
+from lakeload.operators.ingest import Batch, Progress, ingest_batches, plan_batches
 from lakeload.operators.tables import Warehouse
 from lakeload.session import new_run_dir
+from lakeload.sources import listing
 from lakeload.sources.staging import stage_landing
 
 INPUT_TABLES = ("landing_objects", "activity_records", "catalog_records", "landing_text")
@@ -19,6 +23,7 @@ INPUT_TABLES = ("landing_objects", "activity_records", "catalog_records", "landi
 _LOCK = threading.RLock()
 _STAGED: dict[tuple[int, str], "Staged"] = {}
 _HISTORY: dict[tuple[int, str], "History"] = {}
+_RERUNS: dict[tuple[int, str], "Reruns"] = {}
 
 
 @dataclass
@@ -98,3 +103,55 @@ def load_history(spark: SparkSession, wh: Warehouse, st: Staged, progress: Progr
         todo = [b for b in batches if b.ingested_date == interval]
         reports += ingest_batches(spark, wh, todo, hook=hook, progress=progress, raise_on_failure=False)
     return reports
+
+
+@dataclass
+class Reruns:
+    """Tables after an on-time load of every interval and a second load of the late ones."""
+
+    wh: Warehouse
+    between: datetime
+    first: list[Batch]
+    second: list[Batch]
+
+
+def load_twice(spark: SparkSession, data_dir: str) -> Reruns:
+    """Load each interval from its on-time objects, then those with late objects again, from all."""
+    st = staged(spark, data_dir)
+    objects = st.inputs.objects
+    wh = scratch_warehouse(spark, "rerun")
+    parsed = listing.parse_keys(objects)
+    on_time = parsed.where(F.col("interval").isNull() | ~listing.is_late()).select(*objects.columns)
+    first = plan_batches(on_time, st.root)
+    load_in_order(spark, wh, first)
+    between = versions.now()
+    late = {r[0] for r in listing.late_objects(objects).select("interval").distinct().collect()}
+    second = [b for b in plan_batches(objects, st.root) if b.ingested_date in late]
+    load_in_order(spark, wh, second)
+    return Reruns(wh, between, first, second)
+
+
+def reruns(spark: SparkSession, data_dir: str) -> Reruns:
+    """``load_twice`` once per session and data folder."""
+    key = (spark.sparkContext.applicationId, id(spark), data_dir)
+    with _LOCK:
+        if key not in _RERUNS:
+            _RERUNS[key] = load_twice(spark, data_dir)
+        return _RERUNS[key]
+
+
+def load_in_order(spark: SparkSession, wh: Warehouse, batches: list[Batch]) -> list[dict]:
+    """Load batches interval by interval in label order."""
+    reports = []
+    for interval in sorted({b.ingested_date for b in batches}):
+        reports += ingest_batches(spark, wh, [b for b in batches if b.ingested_date == interval],
+                                  raise_on_failure=False)
+    return reports
+
+
+def branch(spark: SparkSession, source: Warehouse, label: str) -> Warehouse:
+    """A warehouse of its own with all tables of another, without copying their rows."""
+    wh = scratch_warehouse(spark, label)
+    for name in source.tables(spark):
+        tables.branch_table(spark, source, name, wh)
+    return wh

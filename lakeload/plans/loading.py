@@ -32,7 +32,7 @@ from lakeload.operators.ingest import (
     stored_partitions,
 )
 from lakeload.operators.tables import Warehouse
-from lakeload.plans.context import history, load_history, scratch_warehouse, staged
+from lakeload.plans.context import history, load_history, reruns, scratch_warehouse, staged
 from lakeload.session import new_run_dir
 from lakeload.sources import listing
 from lakeload.sources.readers import read_batch, read_csv, read_json
@@ -347,44 +347,29 @@ def reattach_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerun_late_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each interval on time, then rerun those that later received files."""
-    st = staged(spark, data_dir)
-    objects = st.inputs.objects
-    wh = scratch_warehouse(spark, "rerun")
-    parsed = listing.parse_keys(objects)
-    on_time = parsed.where(F.col("interval").isNull() | ~listing.is_late()).select(*objects.columns)
-    first = plan_batches(on_time, st.root)
-    ingest_batches_in_order(spark, wh, first)
-    rows_first = {(r["table_name"], r["ingested_date"]): r["row_count"]
-                  for r in tables.partition_counts(spark, wh).collect()}
-    late = {
-        (r["dataset_name"], r["interval"]): r["late_files"]
-        for r in listing.landing_inventory(objects).collect()
-    }
-    late_intervals = {interval for (_, interval), files in late.items() if files > 0}
-    second = [b for b in plan_batches(objects, st.root) if b.ingested_date in late_intervals]
-    rerun_keys = {(b.table, b.ingested_date) for b in second}
-    ingest_batches_in_order(spark, wh, second)
-    rows_final = {(r["table_name"], r["ingested_date"]): r["row_count"]
-                  for r in tables.partition_counts(spark, wh).collect()}
-    loaded = {(b.table, b.ingested_date) for b in first} | rerun_keys
+    done = reruns(spark, data_dir)
+    counts = {}
+    for label, moment in (("first", done.between), ("final", None)):
+        parts = []
+        for name in done.wh.tables(spark):
+            if moment is None:
+                rows = tables.scan_table(spark, done.wh, name)
+            elif (rows := tables.scan_table_as_of(spark, done.wh, name, moment, missing_ok=True)) is None:
+                continue
+            parts.append(rows.groupBy(PARTITION_COLUMN).count().select(F.lit(name).alias("name"), PARTITION_COLUMN, "count"))
+        counts[label] = {(r[0], r[1]): r[2] for r in tables.union_all(spark, parts, "name string, date string, n bigint").collect()}
+    late = {(r["dataset_name"], r["interval"]): r["late_files"]
+            for r in listing.landing_inventory(staged(spark, data_dir).inputs.objects).collect()}
+    again = {(b.table, b.ingested_date) for b in done.second}
     rows = [
-        (t, d, late.get((t, d), 0), (t, d) in rerun_keys, rows_first.get((t, d)), rows_final.get((t, d)))
-        for t, d in sorted(loaded)
+        (*key, late.get(key, 0), key in again, counts["first"].get(key), counts["final"].get(key))
+        for key in sorted({(b.table, b.ingested_date) for b in done.first} | again)
     ]
     return spark.createDataFrame(
         rows, "dataset_name string, interval string, late_files bigint, rerun boolean, "
               "rows_first bigint, rows_final bigint")
 
 
-def ingest_batches_in_order(spark: SparkSession, wh: Warehouse, batches) -> list[dict]:
-    """Load batches interval by interval in label order."""
-    reports = []
-    for interval in sorted({b.ingested_date for b in batches}):
-        reports += ingest_batches(spark, wh, [b for b in batches if b.ingested_date == interval],
-                                  raise_on_failure=False)
-    return reports
-
-
 def resume_after_stop(spark: SparkSession, data_dir: str, stop_at: tuple[str, str, str] = (
         "schema", "user_activity", "2026-03-15")) -> DataFrame:
     """A history load stopped part way (after a schema change, before the write) and restarted."""

@@ -10,6 +10,7 @@ case are merged afterwards.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,6 +70,26 @@ def read_csv(spark: SparkSession, files: list[str]) -> DataFrame:
     )
 
 
+def csv_headers(spark: SparkSession, files: list[str]) -> dict[str, list[str]]:
+    """CSV files by their header line; files without a line are left out.
+
+    Only the first row of each file's first block is kept, before the shuffle.
+    """
+    lines = spark.read.text(_literal(files)).where(F.col("_metadata.file_block_start") == 0)
+    lines = lines.select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("n"))
+    first = lines.groupBy("path").agg(F.min_by("value", "n").alias("header"))
+    names = {local_path(name): name for name in files}
+    groups: dict[str, list[str]] = {}
+    for row in first.collect():
+        groups.setdefault(row["header"], []).append(names[local_path(unquote(row["path"]))])
+    return groups
+
+
+def local_path(uri: str) -> str:
+    """A file's path in one spelling, since Spark writes ``file:/x`` for ``file:///x`` and ``/x``."""
+    return re.sub(r"^file:(//)?", "", uri)
+
+
 def read_parquet(spark: SparkSession, files: list[str]) -> DataFrame:
     """Parquet files whose column sets may differ; the batch holds their union by name."""
     return reader_session(spark).read.option("mergeSchema", True).parquet(*_literal(files))
