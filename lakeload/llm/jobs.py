@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import byte_bpe, language, near_copies, near_lines, personal_data, shuffled_shards, text_quality, token_files, top_matches
+from lakeload.llm import byte_bpe, language, near_copies, near_lines, personal_data, phrases, shuffled_shards, text_quality, token_files, top_matches
 from lakeload.llm.benchmark_leaks import leaked_items
 from lakeload.session import new_run_dir
 
@@ -96,3 +96,8 @@ def documents_without_near_lines(spark: SparkSession, data_dir: str) -> DataFram
     """All documents with one line left of each group of nearly equal lines."""
     found = near_lines.drop_near_lines(_table(spark, data_dir, "documents"))
     return found.select("record.doc_id", "record.text", "lines_removed")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
