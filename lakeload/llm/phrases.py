@@ -15,6 +15,7 @@ counted in full at the next length and fails there, so all counts are exact.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from hashlib import blake2b
 
@@ -37,7 +38,7 @@ _KINDS[list(b".,;:!?\n\x0b\x0c\r")] = _END
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _blocks(texts: list[bytes]):
+def _blocks(texts: Iterable[bytes]):
     """Texts in lower case, joined or cut at ends of pieces, about a megabyte at a time."""
     held, size = [], 0
     for text in texts:
@@ -72,11 +73,12 @@ def _words(block: bytes, lang: str) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return starts, ends, mix(mix(sums) ^ salt) | np.uint64(1), np.cumsum(kinds == _END)[starts]
 
 
-def _texts_by_lang(batch: pa.RecordBatch) -> dict[str, list[bytes]]:
-    texts: dict[str, list[bytes]] = {}
-    for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-        texts.setdefault(lang, []).append(text)
-    return texts
+def _texts_by_lang(batch: pa.RecordBatch) -> dict[str, Iterator[bytes]]:
+    """The texts of each language, taken out of the batch one by one."""
+    places: dict[str, list[int]] = {}
+    for place, lang in enumerate(batch["lang"].to_pylist()):
+        places.setdefault(lang, []).append(place)
+    return {lang: (batch["text"][i].as_py() for i in some) for lang, some in places.items()}
 
 
 def _count_words(batches):
@@ -142,24 +144,28 @@ def _frequent_words(frequent: KeyFilter):
 
 def _longer_runs(length: int, frequent: KeyFilter):
     def keep(batches):
-        for batch in batches:
-            runs = [_frequent_runs(row, length, frequent) for row in _relation(batch)]
-            yield _rows([r for r in runs if len(r)])
+        for words in _relation(batches):
+            runs = _frequent_runs(words, length, frequent)
+            if len(runs):
+                yield _rows([runs])
     return keep
 
 
-def _relation(batch: pa.RecordBatch) -> list[np.ndarray]:
-    column = batch["words"]
-    values = column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-    lengths = column.value_lengths().to_numpy(zero_copy_only=False)
-    return np.split(values, np.cumsum(lengths)[:-1]) if len(lengths) else []
+def _relation(batches) -> Iterator[np.ndarray]:
+    """The words of stored rows, about a million at a time."""
+    for batch in batches:
+        offsets = batch["words"].offsets.to_numpy()
+        start = 0
+        while start < len(offsets) - 1:
+            end = max(start + 1, np.searchsorted(offsets, offsets[start] + _BLOCK))
+            part = batch["words"].slice(start, end - start)
+            yield part.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            start = end
 
 
 def _count_phrases(length: int):
     def count(batches):
-        for batch in batches:
-            rows = _relation(batch)
-            words = np.concatenate(rows) if rows else np.zeros(0, np.uint64)
+        for words in _relation(batches):
             starts = _windows(words, length)
             _, first, counts = np.unique(_keys(words, starts, length), return_index=True, return_counts=True)
             columns = [pa.array(words[starts[first] + i].view(np.int64)) for i in range(length)]
