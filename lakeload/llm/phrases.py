@@ -30,6 +30,8 @@ from lakeload.llm.shingles import mix
 
 #: Bytes of text that are cut into words at once.
 _BLOCK = 1 << 20
+#: Words in a row of the relation.
+_ROW = 512
 _PIECE_END = re.compile(rb"[.,;:!?\n-\r]")
 _WORD, _SPACE, _END = 0, 1, 2
 _KINDS = np.zeros(256, np.uint8)
@@ -123,10 +125,12 @@ def _frequent_runs(words: np.ndarray, length: int, frequent: KeyFilter) -> np.nd
     return np.where(place == length, np.uint64(0), words[np.minimum(np.repeat(starts, counts) + place, len(words) - 1)])
 
 
-def _rows(arrays: list[np.ndarray]) -> pa.RecordBatch:
-    offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    values = np.concatenate(arrays) if arrays else np.zeros(0, np.uint64)
-    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))], names=["words"])
+def _rows(runs: np.ndarray) -> pa.RecordBatch:
+    """Rows of about ``_ROW`` words, cut at ends of runs; readers hold thousands of rows at once."""
+    ends = np.flatnonzero(runs == 0) + 1
+    cuts = ends[np.r_[np.diff(ends // _ROW) > 0, True]] if len(ends) else ends
+    words = pa.ListArray.from_arrays(pa.array(np.r_[0, cuts].astype(np.int32)), pa.array(runs.view(np.int64)))
+    return pa.RecordBatch.from_arrays([words], names=["words"])
 
 
 def _frequent_words(frequent: KeyFilter):
@@ -136,18 +140,14 @@ def _frequent_words(frequent: KeyFilter):
                 for block in _blocks(texts):
                     _, _, hashes, piece = _words(block, lang)
                     ends = np.flatnonzero(np.diff(piece)) + 1
-                    runs = _frequent_runs(np.insert(hashes, ends, 0), 1, frequent)
-                    if len(runs):
-                        yield _rows([runs])
+                    yield _rows(_frequent_runs(np.insert(hashes, ends, 0), 1, frequent))
     return keep
 
 
 def _longer_runs(length: int, frequent: KeyFilter):
     def keep(batches):
         for words in _relation(batches):
-            runs = _frequent_runs(words, length, frequent)
-            if len(runs):
-                yield _rows([runs])
+            yield _rows(_frequent_runs(words, length, frequent))
     return keep
 
 
