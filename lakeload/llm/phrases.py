@@ -28,8 +28,8 @@ from lakeload.llm.membership import KeyFilter, key_filter
 from lakeload.llm.scratch import Scratch
 from lakeload.llm.shingles import mix
 
-#: Bytes of text that are cut into words at once.
-_BLOCK = 1 << 20
+#: Bytes of text, or words of the relation, that are worked on at once.
+_BLOCK = 1 << 18
 #: Words in a row of the relation.
 _ROW = 512
 _PIECE_END = re.compile(rb"[.,;:!?\n-\r]")
@@ -41,7 +41,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _blocks(texts: Iterable[bytes]):
-    """Texts in lower case, joined or cut at ends of pieces, about a megabyte at a time."""
+    """Texts in lower case, joined or cut at ends of pieces, some at a time."""
     held, size = [], 0
     for text in texts:
         start = 0
@@ -152,7 +152,7 @@ def _longer_runs(length: int, frequent: KeyFilter):
 
 
 def _relation(batches) -> Iterator[np.ndarray]:
-    """The words of stored rows, about a million at a time."""
+    """The words of stored rows, some at a time."""
     for batch in batches:
         offsets = batch["words"].offsets.to_numpy()
         start = 0
