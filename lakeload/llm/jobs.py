@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import byte_bpe, language, near_copies, near_lines, personal_data, phrases, shuffled_shards, text_quality, token_files, top_matches
+from lakeload.llm import byte_bpe, language, near_copies, near_lines, personal_data, phrases, repeats, shuffled_shards, text_quality, token_files, top_matches
 from lakeload.llm.benchmark_leaks import leaked_items
 from lakeload.session import new_run_dir
 
@@ -101,3 +101,9 @@ def documents_without_near_lines(spark: SparkSession, data_dir: str) -> DataFram
 def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    found = repeats.drop_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("record.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
