@@ -41,11 +41,13 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
+        # states share these bytes and tuples, as a worker holds very many of them
+        self._prefixes = {part: part for token in ranks for part in (token[:n] for n in range(1, len(token)))}
+        self._added = {rank: (rank,) for rank in self._tokens}
         self._pairs: dict[tuple[int, int], bool] = {}
         self._edges: dict[tuple[bytes, int], list | None] = {}
         self._start = ((-1, b""),)
-        self._moves: dict[tuple, dict[int, tuple]] = {}
+        self._moves: dict[tuple, tuple[tuple, dict[int, tuple]]] = {}
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two parts that the last merge of a token joins; None if no merges lead to it."""
@@ -105,21 +107,24 @@ class Transducer:
             longer = partial + bytes((byte,))
             rank = self._ranks.get(longer)
             if rank is not None and self._can_meet(last, rank):
-                splits.append((rank, b"", source, (rank,)))
-            if longer in self._prefixes:
-                splits.append((last, longer, source, ()))
+                splits.append((rank, b"", source, self._added[rank]))
+            partial = self._prefixes.get(longer)
+            if partial is not None:
+                splits.append((last, partial, source, ()))
         splits.sort()
         state = tuple((last, partial) for last, partial, _, _ in splits)
-        adds = tuple((source, token) for _, _, source, token in splits)
-        agreed = adds[0][0] if len({source for source, _ in adds}) == 1 else -1
-        return agreed, adds, [token for _, token in adds], state, self._moves.setdefault(state, {})
+        state, known = self._moves.setdefault(state, (state, {}))
+        sources = {source for _, _, source, _ in splits}
+        if len(sources) == 1:
+            return sources.pop(), None, [token for _, _, _, token in splits], state, known
+        return -1, [(source, token) for _, _, source, token in splits], None, state, known
 
     def encode(self, data: bytes) -> list[int]:
         if len(self._moves) > _STATES:
             self._moves.clear()
             self._pairs.clear()
         state, waiting, out = self._start, [()], []
-        known = self._moves.setdefault(state, {})
+        known = self._moves.setdefault(state, (state, {}))[1]
         for byte in data:
             step = known.get(byte)
             if step is None:
@@ -158,7 +163,7 @@ class _Spans(dict):
 
 
 class Codec:
-    """Encode texts to ids and decode ids to text, with one set of ranks.
+    """Encode texts to ids with one set of ranks.
 
     ``pattern`` splits a text into the pieces that are merged separately.
     """
@@ -168,7 +173,6 @@ class Codec:
 
         self.pattern = regex.compile(pattern)
         self.transducer = Transducer(ranks)
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self._cut = regex.compile(r"(?<=\S)(?= )")
         self._loose = regex.compile(r"\s ")
         self.pieces = _Pieces(self.transducer)
@@ -189,6 +193,13 @@ class Codec:
             return self._spans[first] + b"".join(map(self._spans.__getitem__, [" " + span for span in rest]))
         return b"".join(map(self._spans.__getitem__, self._cut.split(first)))
 
+
+class Decoder:
+    """Decode ids to text; it needs no more than the tokens."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.tokens = {rank: token for token, rank in ranks.items()}
+
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
@@ -239,21 +250,23 @@ def encode_texts(docs: DataFrame, ranks_file: str, pattern: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {dict(docs.dtypes)['doc_id']}, ids binary")
 
 
-def decode_ids(encoded: DataFrame, ranks_file: str, pattern: str, chunk: int = 4096) -> DataFrame:
+def decode_ids(encoded: DataFrame, ranks_file: str, chunk: int = 4096) -> DataFrame:
     """Decode ``ids`` back to texts: ``doc_id, ids, text``; null ids give a null text."""
-    shared = _shared_codec(encoded.sparkSession, ranks_file, pattern)
+    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
+
+    def text(decoder, data):
+        if data is None:
+            return None
+        ids = np.frombuffer(data, "<u4")
+        return "".join(decoder.decode_stream(ids[i : i + chunk].tolist() for i in range(0, len(ids), chunk)))
 
     def decode(batches):
-        codec = shared()
+        decoder = Decoder(ranks.value)
         for batch in batches:
-            texts = []
-            for data in batch["ids"].to_pylist():
-                if data is None:
-                    texts.append(None)
-                    continue
-                ids = np.frombuffer(data, "<u4")
-                texts.append("".join(codec.decode_stream(ids[i : i + chunk].tolist() for i in range(0, len(ids), chunk))))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+            for start in range(0, batch.num_rows, 256):
+                some = batch.slice(start, 256)
+                texts = [text(decoder, data) for data in some["ids"].to_pylist()]
+                yield pa.RecordBatch.from_arrays([some["doc_id"], some["ids"], pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {dict(encoded.dtypes)['doc_id']}, ids binary, text string")
 

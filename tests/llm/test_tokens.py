@@ -31,23 +31,23 @@ def made_up_texts(n):
 
 def test_transducer_gives_the_ids_of_merging_by_rank(reference):
     ranks, expected = reference
-    codec = byte_bpe.Codec(ranks, SPLIT_PATTERN)
+    codec, decoder = byte_bpe.Codec(ranks, SPLIT_PATTERN), byte_bpe.Decoder(ranks)
     for text in [*made_up_texts(5000), "ab" * 20_000]:
         ids = np.frombuffer(codec.encode(text), "<u4").tolist()
         assert ids == expected.encode_ordinary(text), text
-        assert "".join(codec.decode_stream([i] for i in ids)) == text
+        assert "".join(decoder.decode_stream([i] for i in ids)) == text
 
 
 def test_stream_decoder_waits_for_whole_characters(reference):
-    codec = byte_bpe.Codec(reference[0], SPLIT_PATTERN)
+    decoder = byte_bpe.Decoder(reference[0])
     ids = [reference[0][bytes([byte])] for byte in "é".encode()]
-    assert list(codec.decode_stream([[ids[0]], [ids[1]]])) == ["", "é", ""]
-    assert "".join(codec.decode_stream([[ids[0]]])) == "�"
+    assert list(decoder.decode_stream([[ids[0]], [ids[1]]])) == ["", "é", ""]
+    assert "".join(decoder.decode_stream([[ids[0]]])) == "�"
 
 
 def test_documents_round_trip(odd_docs, no_docs, folder, reference):
     ranks = f"{folder}/byte_bpe_50k.tiktoken"
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(odd_docs, ranks, SPLIT_PATTERN), ranks, SPLIT_PATTERN)
+    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(odd_docs, ranks, SPLIT_PATTERN), ranks)
     assert sorted((r.doc_id, r.text) for r in decoded.collect()) == sorted((r.doc_id, r.text or "") for r in odd_docs.collect())
     assert byte_bpe.id_digests(byte_bpe.encode_texts(no_docs, ranks, SPLIT_PATTERN).selectExpr("*", "'' text")).count() == 0
 
