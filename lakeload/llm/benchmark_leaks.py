@@ -19,6 +19,8 @@ from lakeload.llm.shingles import Words, mix
 
 #: Walks over each window, keys from each walk, and sampled positions in a key.
 WALKS, KEYS, SAMPLES = 6, 8, 4
+#: Windows of so many words have one sampled position less, as edits add up along a walk.
+_LONG = 40
 _FILTER_BITS = 22
 _GAP = np.zeros(1, np.uint64)
 #: Everything but letters, digits and bytes beyond ASCII separates words.
@@ -91,6 +93,7 @@ class LeakSearch:
         edit, so most steps of similar windows show the same word.
         """
         steps, keys = 2 * size, []
+        samples = min(SAMPLES - (size >= _LONG), steps)
         ends = np.minimum(starts + size, len(words))
         padded = np.append(words, np.uint64(0))
         for walk in range(WALKS):
@@ -102,7 +105,7 @@ class LeakSearch:
                 at += (mix(word ^ salt) & np.uint64(1)).astype(np.int64)
             for key in range(KEYS):
                 total = np.full(len(starts), walk * KEYS + key, np.uint64)
-                for step in rng.choice(steps, min(SAMPLES, steps), replace=False):
+                for step in rng.choice(steps, samples, replace=False):
                     total = mix(total ^ seen[step])
                 keys.append(total)
         return np.stack(keys)

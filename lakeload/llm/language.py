@@ -46,8 +46,11 @@ class LanguageModel:
     least: np.ndarray  # of each centroid: the similarity below which a text is rejected
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """Language, cosine to its nearest centroid, and whether the text is rejected."""
-        if not text or not any(map(str.isalpha, text)):
+        """Language, cosine to its nearest centroid, and whether the text is rejected.
+
+        A model that has learned no language rejects every text.
+        """
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         similar = self.centroids @ _weights(ngram_counts(text), self.idf)
         best = int(similar.argmax())
@@ -91,12 +94,13 @@ def train_language_model(examples: DataFrame, per_language: int = 500, clusters:
 
     Each language gives about ``per_language`` rows, picked by a seeded hash of the row,
     so the sample stays bounded at every size of the input. Rows whose text or language
-    is null, or whose text has no letter, teach nothing.
+    is null, or whose text has no letter, teach nothing; without any other row the model
+    knows no language.
     """
     usable = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = {row["lang"]: row["n"] for row in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
-        raise ValueError("there is no labelled text to learn from")
+        return LanguageModel([], np.zeros((0, _BINS), np.float32), np.zeros(_BINS, np.float32), np.zeros(0))
     # no two rows share all of their columns' hash, so copies of a text are thinned out too
     draw = F.pmod(F.xxhash64(F.lit(seed), *(f"`{c}`" for c, kind in examples.dtypes if kind != "void")), F.lit(1 << 40)) / float(1 << 40)
     share = F.coalesce(*(F.when(F.col("lang") == lang, per_language / n) for lang, n in sizes.items()))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeload.llm.alike import links_across, similar
 from lakeload.llm.components import connected_components
+from lakeload.llm.membership import KeyFilter, key_filter
 from lakeload.llm.scratch import Scratch
 from lakeload.llm.shingles import mix
 
@@ -77,10 +78,26 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.select("doc", "pos", "line", F.unhex(F.md5("line")).alias("node"))
 
 
+def _in_common_bands(common: KeyFilter):
+    """One row for each band of a line that other lines seem to share."""
+    def find(batches):
+        for batch in batches:
+            bands = batch["bands"].flatten().to_numpy(zero_copy_only=False)
+            places = np.flatnonzero(common.may_hold(bands.view(np.uint64)))
+            yield pa.RecordBatch.from_arrays([batch["node"].take(pa.array(places // _BANDS)), pa.array(bands[places])], names=["node", "band"])
+    return find
+
+
 def _links(lines: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     """Pairs of different lines whose shingle sets are alike."""
     signed = lines.select("node", "line").mapInArrow(_sign, "node binary, bands array<long>").groupBy("node").agg(F.first("bands").alias("bands"))
-    keys = scratch.keep(signed, "bands").select("node", F.explode("bands").alias("band"))
+    signed = scratch.keep(signed, "bands")
+    # most bands belong to one line; they are counted first, so that lines only move for the others
+    common = signed.select(F.explode("bands").alias("band")).groupBy("band").count().where("count > 1").select("band")
+    common = scratch.keep(common, "common")
+    keys = scratch.keep(signed.mapInArrow(_in_common_bands(key_filter(common, common.count())), "node binary, band long"), "keys")
+    for name in ("bands", "common"):
+        scratch.drop(name)
 
     shared = keys.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
     shared = scratch.keep(shared, "shared")
@@ -100,7 +117,10 @@ def _links(lines: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     more = keys.join(shared.where("n > 3").select("band"), "band").join(connected_components(links, scratch, "first"), "node", "left")
     more = more.select(F.col("band").alias("bucket"), F.col("node").alias("id"), F.coalesce("component", "node").alias("component"))
     contents = texts.select(F.col("node").alias("id"), F.col("line").alias("content"))
-    return links.unionByName(scratch.keep(links_across(more, contents, line_sets, percent), "more-links"))
+    links = links.unionByName(scratch.keep(links_across(more, contents, line_sets, percent), "more-links"))
+    for name in ("keys", "shared", "pairs", "texts"):
+        scratch.drop(name)
+    return links
 
 
 def drop_near_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -123,6 +143,7 @@ def drop_near_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
     repeated = places.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("node")
     labels = groups.unionByName(repeated.join(groups, "node", "left_anti").select("node", F.col("node").alias("component")))
     copies = scratch.keep(places.join(labels, "node").select("doc", "pos", "component"), "copies")
+    scratch.drop("places")
     first = copies.groupBy("component").agg(F.min(F.struct("doc", "pos")).alias("first"))
     spare = copies.join(first, "component").where(F.struct("doc", "pos") != F.col("first"))
     spare = spare.groupBy("doc").agg(F.collect_set("pos").alias("positions")).select("doc.*", "positions").alias("spare")
