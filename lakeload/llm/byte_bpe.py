@@ -16,7 +16,7 @@ _NEVER = 1 << 60
 #: Text spans whose ids a worker remembers.
 _REMEMBERED = 200_000
 #: States of the transducer that a worker remembers.
-_STATES = 150_000
+_STATES = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,10 +40,10 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
-        self._tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = {rank: token for token, rank in ranks.items()}
         # states share these bytes and tuples, as a worker holds very many of them
         self._prefixes = {part: part for token in ranks for part in (token[:n] for n in range(1, len(token)))}
-        self._added = {rank: (rank,) for rank in self._tokens}
+        self._added = {rank: (rank,) for rank in self.tokens}
         self._pairs: dict[tuple[int, int], bool] = {}
         self._edges: dict[tuple[bytes, int], list | None] = {}
         self._start = ((-1, b""),)
@@ -84,8 +84,8 @@ class Transducer:
         key = (left, right)
         found = self._pairs.get(key)
         if found is None:
-            after = self._edge(self._tokens[right], 0)
-            before = self._edge(self._tokens[left], 1) if left >= 0 else []
+            after = self._edge(self.tokens[right], 0)
+            before = self._edge(self.tokens[left], 1) if left >= 0 else []
             found, i, j = after is not None, 0, 0
             while found and i < len(before):
                 (a, a_end), (b, b_end) = before[i], after[j]
@@ -173,6 +173,7 @@ class Codec:
 
         self.pattern = regex.compile(pattern)
         self.transducer = Transducer(ranks)
+        self.decoder = Decoder(self.transducer.tokens)
         self._cut = regex.compile(r"(?<=\S)(?= )")
         self._loose = regex.compile(r"\s ")
         self.pieces = _Pieces(self.transducer)
@@ -195,10 +196,10 @@ class Codec:
 
 
 class Decoder:
-    """Decode ids to text; it needs no more than the tokens."""
+    """Decode ids to text; it needs no more than the token of each rank."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.tokens = {rank: token for token, rank in ranks.items()}
+    def __init__(self, tokens: dict[int, bytes]):
+        self.tokens = tokens
 
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -231,41 +232,48 @@ def _shared_codec(spark: SparkSession, ranks_file: str, pattern: str) -> Callabl
     return codec
 
 
-def encode_texts(docs: DataFrame, ranks_file: str, pattern: str) -> DataFrame:
+def _decode(decoder: Decoder, data: bytes | None, chunk: int = 4096) -> str | None:
+    if data is None:
+        return None
+    ids = np.frombuffer(data, "<u4")
+    return "".join(decoder.decode_stream(ids[i : i + chunk].tolist() for i in range(0, len(ids), chunk)))
+
+
+def encode_texts(docs: DataFrame, ranks_file: str, pattern: str, decoded: bool = False) -> DataFrame:
     """Encode ``text`` of ``docs``: ``doc_id, ids`` (little-endian unsigned 32-bit integers).
 
-    A null text is encoded like an empty one and gives no ids. Every row gives one row,
-    repeated ones too; other columns are ignored.
+    With ``decoded``, a column ``text`` holds what the ids decode to, made by the same
+    worker. A null text is encoded like an empty one and gives no ids. Every row gives one
+    row, repeated ones too; other columns are ignored.
     """
     shared = _shared_codec(docs.sparkSession, ranks_file, pattern)
+    names = ["doc_id", "ids", *(["text"] if decoded else [])]
 
     def encode(batches):
         codec = shared()
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                some = batch.slice(start, 512)
+            for start in range(0, batch.num_rows, 256):
+                some = batch.slice(start, 256)
                 ids = [codec.encode(text or "") for text in some["text"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+                columns = [some["doc_id"], pa.array(ids, pa.binary())]
+                if decoded:
+                    columns.append(pa.array([_decode(codec.decoder, data) for data in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {dict(docs.dtypes)['doc_id']}, ids binary")
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, ids binary" + (", text string" if decoded else "")
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
-def decode_ids(encoded: DataFrame, ranks_file: str, chunk: int = 4096) -> DataFrame:
+def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """Decode ``ids`` back to texts: ``doc_id, ids, text``; null ids give a null text."""
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
 
-    def text(decoder, data):
-        if data is None:
-            return None
-        ids = np.frombuffer(data, "<u4")
-        return "".join(decoder.decode_stream(ids[i : i + chunk].tolist() for i in range(0, len(ids), chunk)))
-
     def decode(batches):
-        decoder = Decoder(ranks.value)
+        decoder = Decoder({rank: token for token, rank in ranks.value.items()})
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 some = batch.slice(start, 256)
-                texts = [text(decoder, data) for data in some["ids"].to_pylist()]
+                texts = [_decode(decoder, data) for data in some["ids"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([some["doc_id"], some["ids"], pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {dict(encoded.dtypes)['doc_id']}, ids binary, text string")

@@ -43,8 +43,7 @@ def random_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents to token ids, decode them and give digests of both."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode_texts(_table(spark, data_dir, "documents"), ranks, SPLIT_PATTERN)
-    return byte_bpe.id_digests(byte_bpe.decode_ids(encoded, ranks))
+    return byte_bpe.id_digests(byte_bpe.encode_texts(_table(spark, data_dir, "documents"), ranks, SPLIT_PATTERN, decoded=True))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def made_up_texts(n):
 
 def test_transducer_gives_the_ids_of_merging_by_rank(reference):
     ranks, expected = reference
-    codec, decoder = byte_bpe.Codec(ranks, SPLIT_PATTERN), byte_bpe.Decoder(ranks)
+    codec, decoder = byte_bpe.Codec(ranks, SPLIT_PATTERN), byte_bpe.Decoder({v: k for k, v in ranks.items()})
     for text in [*made_up_texts(5000), "ab" * 20_000]:
         ids = np.frombuffer(codec.encode(text), "<u4").tolist()
         assert ids == expected.encode_ordinary(text), text
@@ -39,7 +39,7 @@ def test_transducer_gives_the_ids_of_merging_by_rank(reference):
 
 
 def test_stream_decoder_waits_for_whole_characters(reference):
-    decoder = byte_bpe.Decoder(reference[0])
+    decoder = byte_bpe.Decoder({v: k for k, v in reference[0].items()})
     ids = [reference[0][bytes([byte])] for byte in "é".encode()]
     assert list(decoder.decode_stream([[ids[0]], [ids[1]]])) == ["", "é", ""]
     assert "".join(decoder.decode_stream([[ids[0]]])) == "�"
@@ -49,6 +49,8 @@ def test_documents_round_trip(odd_docs, no_docs, folder, reference):
     ranks = f"{folder}/byte_bpe_50k.tiktoken"
     decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(odd_docs, ranks, SPLIT_PATTERN), ranks)
     assert sorted((r.doc_id, r.text) for r in decoded.collect()) == sorted((r.doc_id, r.text or "") for r in odd_docs.collect())
+    both = byte_bpe.encode_texts(odd_docs, ranks, SPLIT_PATTERN, decoded=True)
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, decoded.collect()))
     assert byte_bpe.id_digests(byte_bpe.encode_texts(no_docs, ranks, SPLIT_PATTERN).selectExpr("*", "'' text")).count() == 0
 
 
