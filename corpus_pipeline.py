@@ -41,8 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with digests of the ids and of the text they decode to."""
     ranks = jobs.tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode_texts(docs, ranks, jobs.SPLIT_PATTERN)
-    return byte_bpe.id_digests(byte_bpe.decode_ids(encoded, ranks), "ids")
+    return byte_bpe.id_digests(byte_bpe.encode_texts(docs, ranks, jobs.SPLIT_PATTERN, decoded=True), "ids")
 
 
 STAGES = [
