@@ -144,6 +144,7 @@ def ingest_table(spark: SparkSession, wh: Warehouse, batch: Batch, hook: Hook |
         raise TypeConflictError(batch.table, conflicts)
     step("schema", batch.table, batch.ingested_date)
     tables.add_columns(spark, wh, batch.table, new)
+    step("widened", batch.table, batch.ingested_date)
     evolved = tables.scan_table(spark, wh, batch.table).schema
     step("write", batch.table, batch.ingested_date)
     tables.overwrite_partition(spark, wh, batch.table, backfill_and_align(stamped, evolved), batch.ingested_date,
@@ -209,12 +210,14 @@ def ingest_batches(
     hook: Hook | None = None,
     progress: "Progress | None" = None,
     raise_on_failure: bool = True,
+    whole_intervals: bool = False,
 ) -> list[dict]:
     """Load batches with one writer per table, each table's batches in label order.
 
     Different tables load concurrently (at most ``max_parallel`` at a time) from
     driver threads of the same session; each load's read and write are Spark jobs.
-    Batches already recorded in ``progress`` are skipped. All loads finish before a
+    Batches already recorded in ``progress`` are skipped; with ``whole_intervals``, only
+    those of intervals that are recorded in full. All loads finish before a
     failure is raised, and every load's report is added to the warehouse's load reports.
     """
     wh.ensure_namespace(spark)
@@ -222,6 +225,9 @@ def ingest_batches(
     for b in sorted(batches, key=lambda b: (b.ingested_date, b.table)):
         by_table.setdefault(b.table, []).append(b)
     done = progress.completed() if progress else {}
+    if whole_intervals:
+        open_ = {b.ingested_date for b in batches if (b.table, b.ingested_date) not in done}
+        done = {key: report for key, report in done.items() if key[1] not in open_}
     reports: list[dict] = []
     loaded: list[dict] = []
     lock = threading.Lock()

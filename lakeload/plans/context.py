@@ -101,7 +101,7 @@ def load_history(spark: SparkSession, wh: Warehouse, st: Staged, progress: Progr
     reports: list[dict] = []
     for interval in sorted({b.ingested_date for b in batches}):
         todo = [b for b in batches if b.ingested_date == interval]
-        reports += ingest_batches(spark, wh, todo, hook=hook, progress=progress, raise_on_failure=False)
+        reports += ingest_batches(spark, wh, todo, hook=hook, progress=progress, raise_on_failure=False, whole_intervals=True)
     return reports
 
 

@@ -371,7 +371,7 @@ def rerun_late_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str, stop_at: tuple[str, str, str] = (
-        "schema", "user_activity", "2026-03-15")) -> DataFrame:
+        "widened", "user_activity", "2026-03-15")) -> DataFrame:
     """A history load stopped part way (after a schema change, before the write) and restarted."""
     st = staged(spark, data_dir)
     wh = scratch_warehouse(spark, "resume")

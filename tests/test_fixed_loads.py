@@ -50,6 +50,16 @@ def test_a_resumed_run_tries_failed_loads_again(spark, wh, scratch):
     assert ingest_batches(spark, wh, [batch], progress=progress)[0]["action"] == "created"
 
 
+def test_an_interrupted_interval_is_loaded_again_whole(spark, wh, scratch):
+    def batch(table, date):
+        return Batch(table, date, "json", [write_json(f"{scratch}/{table}{date}".replace("file://", ""), "a.json", [{"a": 1}])])
+
+    progress, first, second = Progress(f"{wh.root}/_progress"), batch("one", "2026-03-01"), batch("one", "2026-03-02")
+    ingest_batches(spark, wh, [first, second], progress=progress)
+    reports = ingest_batches(spark, wh, [first, second, batch("two", "2026-03-02")], progress=progress, whole_intervals=True)
+    assert [r["action"] for r in reports] == ["created", "overwritten", "created"]
+
+
 # These lines are corrupted on purpose for the test.
 @pytest.mark.parametrize("line, corrupt", [
     ('{"a":1}', False), ("\t", False), ("", False), (' {"a":null} \t', False), ('{"a":1} x', True),
