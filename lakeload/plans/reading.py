@@ -58,7 +58,7 @@ def batch_files(spark: SparkSession, data_dir: str, dataset: str, interval: str)
 
 
 def stage_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the landing root from the tables; (object_key, records) per object with content."""
+    """Write the landing root from the tables; (object_key, records) per object."""
     return staged(spark, data_dir).report
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.functions.columns import merge_case_variants
-from lakeload.session import reader_session
+from lakeload.session import new_run_dir, reader_session
 
 SUPPORTED_FORMATS = ("json", "csv", "parquet")
 
@@ -40,14 +40,26 @@ def _literal(files: list[str]) -> list[str]:
 def read_json(spark: SparkSession, files: list[str], schema: T.StructType | None = None) -> DataFrame:
     """Newline-delimited JSON with one schema inferred across all files of the batch.
 
-    ``.gz`` files are decompressed by name. A line that is not a JSON object becomes a
-    row with every field null and its text in ``_corrupt_record``. Blank lines give no
-    row. With ``schema`` given, no inference pass runs.
+    ``.gz`` files are decompressed by name. A line that is not exactly one JSON object
+    becomes a row with every field null and its text in ``_corrupt_record``. Blank lines
+    give no row. With ``schema`` given, no inference pass runs.
+
+    Spark's reader takes the first value of a line and ignores what follows, and makes an
+    array's objects rows of their own. Where a batch has such lines, all its whole
+    records are first copied to files of their own and read from there.
     """
-    reader = reader_session(spark).read.option("mode", "PERMISSIVE")
+    session = reader_session(spark)
+    reader = session.read.option("mode", "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
-    return merge_case_variants(reader.json(_literal(files)))
+    lines = session.read.text(_literal(files))
+    if lines.where(_holds_other_values(F.col("value"))).isEmpty():
+        return merge_case_variants(reader.json(_literal(files)))
+    folder = new_run_dir(spark, "json-lines")
+    corrupt = is_corrupt_json_line(F.col("value"))
+    lines.where(F.col("value").rlike(r"\S") & ~corrupt).write.text(folder)
+    bad = lines.where(corrupt).select(F.col("value").alias(CORRUPT_COLUMN))
+    return merge_case_variants(reader.json(folder).unionByName(bad, allowMissingColumns=True))
 
 
 def read_csv(spark: SparkSession, files: list[str]) -> DataFrame:
@@ -85,6 +97,13 @@ def csv_headers(spark: SparkSession, files: list[str]) -> dict[str, list[str]]:
     return groups
 
 
+def csv_names(header: Column) -> Column:
+    """The names of a CSV header line; commas and doubled quotes inside quotes belong to a name."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), header), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), 1)
+    inner = lambda f: F.regexp_replace(F.regexp_replace(f, '^"|"$', ""), '""', '"')
+    return F.transform(fields, lambda f: F.when(f.startswith('"'), inner(f)).otherwise(f))
+
+
 def local_path(uri: str) -> str:
     """A file's path in one spelling, since Spark writes ``file:/x`` for ``file:///x`` and ``/x``."""
     return re.sub(r"^file:(//)?", "", uri)
@@ -114,6 +133,13 @@ def read_batch(spark: SparkSession, files: list[str], source_format: str | None)
     raise UnsupportedFormatError(f"unsupported source format: {source_format}")
 
 
+def count_rows(spark: SparkSession, files: list[str], source_format: str) -> int:
+    """How many rows ``read_batch`` gives for a readable batch, without inferring a schema for JSON."""
+    if source_format.lower() == "json":
+        return spark.read.text(_literal(files)).where(F.col("value").rlike(r"\S")).count()
+    return read_batch(spark, files, source_format).count()
+
+
 def is_header_mismatch(error: BaseException) -> bool:
     text = str(error)
     return "CSV header does not conform to the schema" in text or "header does not conform" in text
@@ -134,6 +160,14 @@ def is_corrupt_json_line(line: Column) -> Column:
     return line.rlike(r"\S") & json_object_map(line).isNull()
 
 
+def _holds_other_values(line: Column) -> Column:
+    """True for a corrupt line that Spark's JSON reader would take for one or more records."""
+    # a line whose only closing brace is its last character has nothing after its object
+    simple = line.rlike(r"^\s*\{[^}]*\}\s*$")
+    readable = line.rlike(r"^\s*\[") | F.from_json(line, T.MapType(T.StringType(), T.StringType())).isNotNull()
+    return ~simple & readable & is_corrupt_json_line(line)
+
+
 def _field_text(parsed: Column, name: str) -> Column:
     low = name.lower()
     matches = F.map_values(F.map_filter(parsed, lambda k, v: F.lower(k) == F.lit(low)))

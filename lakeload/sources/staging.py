@@ -92,9 +92,8 @@ def _write_line_objects(root: str):
                 if key != current_key:
                     if current_key is not None:
                         close()
-                        if count:
-                            done_keys.append(current_key)
-                            done_counts.append(count)
+                        done_keys.append(current_key)
+                        done_counts.append(count)
                     current_key, count = key, 0
                     path = posixpath.join(base, key)
                     filesystem.create_dir(posixpath.dirname(path), recursive=True)
@@ -114,9 +113,8 @@ def _write_line_objects(root: str):
                 done_keys, done_counts = [], []
         if current_key is not None:
             close()
-            if count:
-                done_keys.append(current_key)
-                done_counts.append(count)
+            done_keys.append(current_key)
+            done_counts.append(count)
         yield pa.RecordBatch.from_arrays(
             [pa.array(done_keys, pa.string()), pa.array(done_counts, pa.int64())],
             names=["object_key", "records"],
@@ -183,7 +181,7 @@ def stage_landing(
 ) -> DataFrame:
     """Write every listed object under ``root`` and return (object_key, records).
 
-    One row comes back per object that holds content rows. The files are written when
+    One row comes back per object, with 0 records where it has no content rows. The files are written when
     this function runs; the writers' reports are stored as a Parquet table at
     ``report_path`` (default ``<root>/_stage_report``, outside ``landing/``) and the
     returned DataFrame reads that table, so no per-object list passes the driver.

@@ -1,6 +1,7 @@
 from pyspark.sql import types as T
 
-from lakeload.sources.readers import is_corrupt_json_line, parse_with_declared_schema
+from lakeload.sources.readers import csv_names, is_corrupt_json_line, parse_with_declared_schema, read_json
+from tests.conftest import rows_of
 
 DECLARED = T.StructType([
     T.StructField("sku", T.StringType()), T.StructField("qty", T.LongType()),
@@ -52,3 +53,22 @@ def test_corrupt_lines_match_expected_sql(spark, data_root):
         if not want:
             pytest.fail("the SQL found no corrupt lines")
         assert got == want
+
+
+def test_only_lines_of_one_object_become_records(spark, scratch):
+    # lines made up for the test
+    lines = ['{"a": 1}', '{"a": 1} x', '{"a": 1}{"a": 2}', '[{"a": 5}, {"a": 6}]', '{"a": {"b": "}"}}', "", '{"a', '{"a": 2}, {"a": 3}']
+    spark.createDataFrame([(line,) for line in lines[:4]], "value string").coalesce(1).write.text(f"{scratch}/a")
+    got = rows_of(read_json(spark, [f"{scratch}/a"]).select("a", "_corrupt_record"))
+    assert got == sorted([(1, None), *((None, line) for line in lines[1:4])], key=repr)
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{scratch}/b")
+    got = rows_of(read_json(spark, [f"{scratch}/b"]).select("_corrupt_record").where("_corrupt_record is not null"))
+    assert got == sorted([(line,) for line in (*lines[1:4], *lines[6:])], key=repr)
+    spark.createDataFrame([(lines[1],)], "value string").write.text(f"{scratch}/c")
+    assert rows_of(read_json(spark, [f"{scratch}/c"])) == [(lines[1],)]
+
+
+def test_csv_header_names(spark):
+    lines = ['a,"b,c","d ""e""",', ",x", '""']
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert [r[0] for r in df.select(csv_names(df.line)).collect()] == [["a", "b,c", 'd "e"', ""], ["", "x"], [""]]

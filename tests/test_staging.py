@@ -18,7 +18,7 @@ def test_stage_round_trip(spark, data_root, scratch):
     for df in (inputs.activity, inputs.catalog, inputs.text):
         for r in df.groupBy("object_id").count().collect():
             content[objects[r.object_id][0]] = content.get(objects[r.object_id][0], 0) + r["count"]
-    assert report == content
+    assert report == {key: content.get(key, 0) for key, _ in objects.values()}
     base = root[len("file:"):] if root.startswith("file:") else root
     for key, size in objects.values():
         path = os.path.join(base, key)
