@@ -53,7 +53,8 @@ def read_json(spark: SparkSession, files: list[str], schema: T.StructType | None
     if schema is not None:
         reader = reader.schema(schema)
     lines = session.read.text(_literal(files))
-    if lines.where(_holds_other_values(F.col("value"))).isEmpty():
+    # one job over all files; isEmpty() would start several, over more and more of them
+    if not lines.where(_holds_other_values(F.col("value"))).limit(1).count():
         return merge_case_variants(reader.json(_literal(files)))
     folder = new_run_dir(spark, "json-lines")
     corrupt = is_corrupt_json_line(F.col("value"))
