@@ -1,5 +1,6 @@
 from pyspark.sql import types as T
 
+from lakeload import fsutil
 from lakeload.sources.readers import csv_names, is_corrupt_json_line, parse_with_declared_schema, read_json
 from tests.conftest import rows_of
 
@@ -72,3 +73,24 @@ def test_csv_header_names(spark):
     lines = ['a,"b,c","d ""e""",', ",x", '""']
     df = spark.createDataFrame([(line,) for line in lines], "line string")
     assert [r[0] for r in df.select(csv_names(df.line)).collect()] == [["a", "b,c", 'd "e"', ""], ["", "x"], [""]]
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, scratch):
+    folder = fsutil.join(scratch, "landing", "many")
+    files = [fsutil.join(folder, f"part-{i:03}.json") for i in range(150)]
+    for i, name in enumerate(files):
+        fsutil.write_text(name, f'{{"n": {i}}}\n')
+    for other in ("_marker.json", ".hidden.json", "retry/part-000.json"):
+        fsutil.write_text(fsutil.join(folder, other), '{"n": -1}\n')
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    # all files, and a part of them that is no whole folder
+    for some in (files, files[:120]):
+        group = f"read-{len(some)}"
+        context.setJobGroup(group, "read a batch")
+        try:
+            rows = read_json(spark, some)
+            assert sorted(r.n for r in rows.collect()) == list(range(len(some)))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+        assert stages and max(s.numTasks for s in stages if s) < len(some) / 2
