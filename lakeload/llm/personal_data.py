@@ -27,6 +27,8 @@ _NUMBER = re.compile(r"(?<![0-9])[0-9][0-9 ().-]{5,22}[0-9](?![0-9])")
 _HANDLE = re.compile(r"(?<![^\s(\[])[A-Za-z0-9._-]{2,40}(?: ?[(\[]at[)\]] ?| at |@)[A-Za-z0-9-]{2,40}")
 _NAMED = re.compile(r"(?i)(?:key|token|secret|passw\w*|pwd|auth)\W{1,5}$")
 _CONTEXT = re.compile(r"(?i)phone|tel|call|mobile|card|visa|account|iban|mail|contact|address")
+#: Steps of the trees' score between 0 and 1 at which the threshold may lie.
+_STEPS = 10_000
 _SPAN = "array<struct<kind:int,start:int,end:int,strict:boolean,x:array<double>>>"
 
 
@@ -88,15 +90,15 @@ def proposals(text: str | None) -> list[tuple[int, int, int, bool, list[float]]]
     return [(*span, span[0] < 4, _features(text, *span)) for span in strict + loose]
 
 
-def personal_data(docs: DataFrame, sample: int = 20_000, precision: float = 0.9) -> DataFrame:
+def personal_data(docs: DataFrame, precision: float = 0.9) -> DataFrame:
     """Find personal data in ``text``: ``doc_id`` and ``spans`` for each row.
 
     ``spans`` is ordered by kind and start; each has ``kind`` (a position in ``KINDS``),
     ``start``, ``end`` (code points, end exclusive) and ``strict``. Spans of the strict
     rules always stay. Loose patterns propose more; boosted trees score them by format and
-    context. The trees learn from about ``sample`` proposals, where a proposal counts as
-    personal if it covers a strict span or follows a name such as ``token =``. On a held
-    out quarter of them the threshold is set to reach ``precision``.
+    context. The trees learn from the proposals of three quarters of the rows, where a proposal
+    counts as personal if it covers a strict span or follows a name such as ``token =``. On
+    those of the other rows the threshold is set to reach ``precision``.
 
     A null text counts as empty. Rows without any span have an empty list; repeated rows
     and rows without a doc_id each give a row of their own. Other columns are ignored.
@@ -111,7 +113,7 @@ def personal_data(docs: DataFrame, sample: int = 20_000, precision: float = 0.9)
     loose = rows.select("row", "spans", F.explode(F.filter("spans", lambda s: ~s["strict"])).alias("s"))
     covers = F.exists("spans", lambda s: s["strict"] & (s["start"] < F.col("s.end")) & (s["end"] > F.col("s.start")))
     loose = loose.select("row", "s", (covers | (F.col("s.x")[6] > 0)).cast("double").alias("label"), array_to_vector("s.x").alias("features"))
-    chosen = _selected(loose, scratch, sample, precision)
+    chosen = _selected(loose, precision)
     base = F.transform(F.filter("spans", lambda s: s["strict"]), lambda s: s.dropFields("x"))
     if chosen is None:
         return rows.select("doc_id", F.array_sort(base).alias("spans"))
@@ -119,17 +121,16 @@ def personal_data(docs: DataFrame, sample: int = 20_000, precision: float = 0.9)
     return rows.join(added, "row", "left").select("doc_id", F.array_sort(F.when(F.col("added").isNull(), base).otherwise(F.concat(base, "added"))).alias("spans"))
 
 
-def _selected(loose: DataFrame, scratch: Scratch, sample: int, precision: float) -> DataFrame | None:
+def _selected(loose: DataFrame, precision: float) -> DataFrame | None:
     """The proposals that the trees accept; None if there is nothing to learn from."""
-    total = loose.count()
-    draw = F.pmod(F.xxhash64("row", "s.start", "s.kind"), F.lit(1 << 40)) / float(1 << 40)
-    picked = scratch.keep(loose.where(draw < sample / max(1, total)).select("label", "features", (F.pmod(F.xxhash64("row"), F.lit(4)) == 0).alias("held")), "sample")
-    learn = picked.where("not held")
+    held = F.pmod(F.xxhash64("row"), F.lit(4)) == 0
+    learn = loose.where(~held).select("label", "features")
     if learn.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(maxIter=12, maxDepth=4, seed=3).fit(learn)
-    score = vector_to_array("probability")[1]
-    held = model.transform(picked.where("held")).select(score.alias("p"), "label").toPandas().sort_values("p", ascending=False)
-    right = held["label"].cumsum() / np.arange(1, len(held) + 1)
-    fine = held["p"][(right >= precision).to_numpy()]
-    return model.transform(loose).where(score >= (fine.min() if len(fine) else 1.1)).select("row", "s")
+    # whole steps of score, so that however many proposals there are, few counts reach the driver
+    step = F.floor(vector_to_array("probability")[1] * _STEPS)
+    counts = model.transform(loose.where(held)).groupBy(step.alias("step")).agg(F.count("label").alias("n"), F.sum("label").alias("right"))
+    counts = counts.toPandas().sort_values("step", ascending=False)
+    fine = counts["step"][counts["right"].cumsum() / counts["n"].cumsum() >= precision]
+    return model.transform(loose).where(step >= (int(fine.min()) if len(fine) else _STEPS + 1)).select("row", "s")

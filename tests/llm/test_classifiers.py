@@ -87,3 +87,18 @@ def test_personal_data_of_documents(spark, data_root, odd_docs, no_docs):
     assert sum(any(s.kind == 4 and s.start <= m.start(1) and s.end >= m.end(1) for s in found[i]) for i, m in secrets) >= 0.95 * len(secrets)
     assert personal_data.personal_data(odd_docs).count() == odd_docs.count()
     assert personal_data.personal_data(no_docs).count() == 0
+
+
+def test_trees_learn_from_all_proposals(spark, monkeypatch):
+    # numbers made up for the test
+    docs = spark.range(600).selectExpr("id AS doc_id", "repeat('token = \"a1b2c3d4e5f6g7h8i9\" or 12 345 678, ', 60) AS text")
+    learned = []
+
+    class Trees(personal_data.GBTClassifier):
+        def fit(self, rows):
+            learned.append(rows.count())
+            return super().fit(rows.limit(2000))
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Trees)
+    assert personal_data.personal_data(docs).count() == 600
+    assert learned[0] >= 600 * 60 * 2 * 0.6
