@@ -1,8 +1,10 @@
 import datetime as dt
+from types import SimpleNamespace
 
 import duckdb
 import pytest
 
+from lakeload.plans import loading
 from lakeload.plans import discovery
 from lakeload.sources import listing
 from tests.conftest import rows_of
@@ -98,3 +100,16 @@ def test_listing_jobs_match_expected_sql(spark, data_root, folder, name, job, sq
     con.execute(f"CREATE VIEW landing_objects AS SELECT * FROM '{data_dir}/landing_objects.parquet'")
     want = sorted((tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()), key=repr)
     assert got == want
+
+
+def test_only_wanted_file_names_reach_the_driver(spark, monkeypatch):
+    keys = [f"landing/2026-03-0{day}/{name}/part-{i}.json" for day in (1, 2, 3) for name in ("a", "b") for i in (0, 1)]
+    objects = spark.createDataFrame([(i, key, 9, dt.datetime(2026, 3, 1)) for i, key in enumerate(keys)],
+                                    "object_id long, object_key string, size_bytes long, landed_at timestamp")
+    place = SimpleNamespace(root="/root-folder", inputs=SimpleNamespace(objects=objects))
+    monkeypatch.setattr(loading, "staged", lambda *_: place)
+    sent, collect = [], type(objects).collect
+    monkeypatch.setattr(type(objects), "collect", lambda df: sent.append(collect(df)) or sent[-1])
+    found = loading._batches(spark, "", "a", last="2026-03-02")
+    assert [b.files for b in found] == [[f"/root-folder/{k}" for k in keys[i:i + 2]] for i in (0, 4)]
+    assert sorted(name for rows in sent for r in rows for name in r["files"]) == ["part-0.json"] * 2 + ["part-1.json"] * 2
