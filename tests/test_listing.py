@@ -4,8 +4,7 @@ from types import SimpleNamespace
 import duckdb
 import pytest
 
-from lakeload.plans import loading
-from lakeload.plans import discovery
+from lakeload.plans import discovery, loading
 from lakeload.sources import listing
 from tests.conftest import rows_of
 
