@@ -110,6 +110,15 @@ def _neighbourhoods(known: KeyFilter):
     return generate
 
 
+def near_words(vocabulary: DataFrame, scratch: Scratch) -> DataFrame:
+    """``word, near, near_n``: all words one edit from each word, with their counts."""
+    reduced = scratch.keep(vocabulary.mapInArrow(_reduce, "key long, near string, near_n long"), "reduced")
+    known = key_filter(reduced.select("key"), vocabulary.count())
+    keys = vocabulary.select("word").mapInArrow(_neighbourhoods(known), "key long, word string")
+    # Spark expects no more keys than words, and would gather all of them on its driver to broadcast them
+    return keys.join(reduced.hint("merge"), "key").where(F.levenshtein("word", "near", 1) == 1).drop("key")
+
+
 def _last_forms(forms: DataFrame, scratch: Scratch) -> DataFrame:
     """``word, root``: where following the forms of each word ends.
 
@@ -119,7 +128,7 @@ def _last_forms(forms: DataFrame, scratch: Scratch) -> DataFrame:
     roots, turn = scratch.keep(forms.select("word", F.col("form").alias("root")), "roots-0"), 0
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
+        moved = roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
         turn += 1
         roots = scratch.keep(moved, f"roots-{turn}")
         if roots.where("moved").isEmpty():
@@ -140,14 +149,11 @@ def spelling_variants(words: DataFrame, least_length: int = 6, least_count: int
     scratch = Scratch(words.sparkSession, "spelling")
     counted = words.where(F.char_length("word") >= least_length).groupBy("word").agg(F.sum("n").alias("n"))
     vocabulary = scratch.keep(counted.where(F.col("n") >= least_count), "vocabulary")
-    reduced = scratch.keep(vocabulary.mapInArrow(_reduce, "key long, near string, near_n long"), "reduced")
-    known = key_filter(reduced.select("key"), vocabulary.count())
-    keys = vocabulary.select("word").mapInArrow(_neighbourhoods(known), "key long, word string")
-    near = keys.join(reduced, "key").where(F.levenshtein("word", "near", 1) == 1)
+    near = near_words(vocabulary, scratch)
     best = near.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     found = vocabulary.join(best, "word", "left").withColumn("form_n", -F.col("best.less"))
     common = F.col("form_n").cast("decimal(20,0)") >= F.col("n").cast("decimal(20,0)") * ratio
     found = found.select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(common, F.col("best.near")).alias("form"), F.when(common, F.col("form_n")).alias("form_n"))
     found = scratch.keep(found, "forms")
     roots = _last_forms(found.where("form IS NOT NULL"), scratch)
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

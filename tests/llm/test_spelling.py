@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 
 from lakeload.llm import spelling
+from lakeload.llm.scratch import Scratch
 
 
 def near(a, b):
@@ -56,6 +57,14 @@ def test_variants_equal_those_found_by_comparing_all_words(spark):
     assert sorted(map(tuple, found.collect())) == by_hand(counts)
 
 
+def test_keys_of_neighbourhoods_are_not_broadcast(spark, capsys):
+    vocabulary = spark.createDataFrame([("yellow", 9), ("yelow", 5)], "word string, n long")
+    found = spelling.near_words(vocabulary, Scratch(spark, "test-spelling"))
+    assert sorted(map(tuple, found.collect())) == [("yellow", "yelow", 5), ("yelow", "yellow", 9)]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_words_of_texts(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([("Straße STRAßE Étoile, étoile x1yellow_yellow",), (None,)], "text string")
     assert sorted(map(tuple, spelling.word_counts(docs).collect())) == [("straße", 2), ("yellow", 2), ("Étoile", 1), ("étoile", 1)]
