@@ -8,6 +8,7 @@ from lakeload.__main__ import main
 from lakeload.operators import tables
 from lakeload.operators.analytics import rating_value
 from lakeload.operators.ingest import Batch, Progress, ingest_batches, ingest_table
+from lakeload.operators.load_reports import load_reports
 from lakeload.operators.tables import Warehouse
 from lakeload.operators.validate import check_batch
 from lakeload.sources import listing
@@ -60,6 +61,13 @@ def test_an_interrupted_interval_is_loaded_again_whole(spark, wh, scratch):
     assert [r["action"] for r in reports] == ["created", "overwritten", "created"]
 
 
+def test_reports_are_kept_as_soon_as_an_interval_is_through(spark, wh, scratch):
+    folder, kept = f"{scratch}/days".replace("file://", ""), []
+    batches = [Batch("one", f"2026-03-0{i}", "json", [write_json(folder, f"{i}.json", [{"a": i}])]) for i in (1, 2)]
+    ingest_batches(spark, wh, batches, hook=lambda step, table, date: kept.append((date, load_reports(spark, wh).count())))
+    assert {n for date, n in kept if date == "2026-03-02"} == {1}
+
+
 # These lines are corrupted on purpose for the test.
 @pytest.mark.parametrize("line, corrupt", [
     ('{"a":1}', False), ("\t", False), ("", False), (' {"a":null} \t', False), ('{"a":1} x', True),

@@ -1,6 +1,9 @@
+import gzip
+
 from pyspark.sql import types as T
 
 from lakeload import fsutil
+from lakeload.sources import readers
 from lakeload.sources.readers import csv_names, is_corrupt_json_line, parse_with_declared_schema, read_json
 from tests.conftest import rows_of
 
@@ -94,3 +97,18 @@ def test_many_small_files_are_read_by_few_tasks(spark, scratch):
             context.setLocalProperty("spark.jobGroup.id", None)
         stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
         assert stages and max(s.numTasks for s in stages if s) < len(some) / 2
+
+
+def test_lines_of_many_files_are_all_read(spark, scratch, monkeypatch):
+    monkeypatch.setattr(readers, "SMALL_FILE", 100)
+    # contents made up for the test: a byte order mark, no last line end, other line ends, a large and a packed file
+    contents = [b'\xef\xbb\xbf{"n": 0}', b'{"n": 1}\r\n{"n": 2}\r\n', b'\n{"n": 3}\n\n', b'{"n": 4}\n' * 50, gzip.compress(b'{"n": 5}\n'), b'[{"n": 6}]']
+    contents += [b'{"n": 7}'] * 40
+    names = [f"{scratch}/many/{i}.json{'.gz' if i == 4 else ''}" for i in range(len(contents))]
+    filesystem, folder = fsutil.resolve(f"{scratch}/many")
+    filesystem.create_dir(folder)
+    for name, content in zip(names, contents):
+        with filesystem.open_output_stream(fsutil.resolve(name)[1], compression=None) as out:
+            out.write(content)
+    found = read_json(spark, names).groupBy("n", "_corrupt_record").count()
+    assert rows_of(found) == sorted([*((n, None, 1) for n in (0, 1, 2, 3, 5)), (4, None, 50), (7, None, 40), (None, '[{"n": 6}]', 1)], key=repr)
