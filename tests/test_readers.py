@@ -1,5 +1,6 @@
 import gzip
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload import fsutil
@@ -112,3 +113,13 @@ def test_lines_of_many_files_are_all_read(spark, scratch, monkeypatch):
             out.write(content)
     found = read_json(spark, names).groupBy("n", "_corrupt_record").count()
     assert rows_of(found) == sorted([*((n, None, 1) for n in (0, 1, 2, 3, 5)), (4, None, 50), (7, None, 40), (None, '[{"n": 6}]', 1)], key=repr)
+
+
+def test_only_lines_with_further_values_need_copies(spark):
+    # lines made up for the test
+    lines = {
+        '{"a": {"b": 1}}': False, ' {"a": {"b": 1}} ': False, '{"a": "} {"}': False, '{"a": {"b": 1}': False, "": False,
+        '{"a": {"b": 1}} {"a": 2}': True, '{"a": 1},{"a": 2}': True, '{"a": 1} x}': True, '[{"a": 1}]': True,
+    }
+    df = spark.createDataFrame(list(lines.items()), "value string, expected boolean")
+    assert df.where(readers._holds_other_values(F.col("value")) != F.col("expected")).collect() == []
