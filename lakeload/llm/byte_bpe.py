@@ -6,6 +6,7 @@ import base64
 import codecs
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _NEVER = 1 << 60
-#: Text spans whose ids a worker remembers.
+#: Pieces of text whose ids a worker remembers.
 _REMEMBERED = 200_000
+#: Bytes of the longest pieces that are encoded together.
+_SHORT = 128
 #: States of the transducer that a worker remembers.
 _STATES = 100_000
 
@@ -46,6 +49,7 @@ class Transducer:
         self._added = {rank: (rank,) for rank in self.tokens}
         self._pairs: dict[tuple[int, int], bool] = {}
         self._edges: dict[tuple[bytes, int], list | None] = {}
+        self._halves = cache(self._halves)
         self._start = ((-1, b""),)
         self._moves: dict[tuple, tuple[tuple, dict[int, tuple]]] = {}
 
@@ -140,26 +144,128 @@ class Transducer:
         return out
 
 
-class _Pieces(dict):
-    """Ids of single pieces as bytes, made on first use."""
+class Lockstep:
+    """The transducer's moves for many short byte strings at once.
 
-    def __init__(self, transducer: Transducer):
-        self._encode = transducer.encode
+    All strings are read from left to right together. For each byte read there is one split
+    of what stands before it, so a string's state is the last token up to each byte that an
+    unfinished token may start from. Tokens are numbered by rank here.
+    """
 
-    def __missing__(self, piece: str) -> bytes:
-        found = self[piece] = np.array(self._encode(piece.encode("utf-8", "surrogatepass")), "<u4").tobytes()
+    def __init__(self, transducer: Transducer, ranks: dict[bytes, int]):
+        tokens = sorted(ranks, key=ranks.get)
+        number = {token: i for i, token in enumerate(tokens)}
+        self._ids = np.array([ranks[token] for token in tokens], "<u4")
+        self._lengths = np.array([len(token) for token in tokens], np.int64)
+        sides = [[transducer._edge(token, side) for token in tokens] for side in (1, 0)]
+        self._usable = np.array([edge is not None for edge in sides[1]])
+        order = {rank: i for i, rank in enumerate(self._ids.tolist())} | {_NEVER: len(tokens)}
+        self._edges = []
+        for edges in sides:
+            first = np.cumsum([0] + [len(edge or ()) for edge in edges])
+            parts = np.array([number[part] for edge in edges for part, _ in edge or ()], np.int64)
+            self._edges.append((first, parts, np.array([order[end] for edge in edges for _, end in edge or ()], np.int64)))
+        self._index_joins(tokens, number)
+        self._index_prefixes(tokens)
+
+    def _index_joins(self, tokens: list[bytes], number: dict[bytes, int]) -> None:
+        joins = {}
+        for i, token in enumerate(tokens):
+            for cut in range(1, len(token)):
+                left, right = number.get(token[:cut]), number.get(token[cut:])
+                if left is not None and right is not None:
+                    joins[left * len(tokens) + right] = i
+        self._joins = np.array([*sorted(joins), np.iinfo(np.int64).max])
+        self._joined = np.array([*(joins[key] for key in self._joins[:-1].tolist()), len(tokens)])
+        self._hint = np.zeros(1 << 22, bool)
+        self._hint[self._joins[:-1] & (len(self._hint) - 1)] = True
+
+    def _index_prefixes(self, tokens: list[bytes]) -> None:
+        """A tree of bytes; its first nodes are those that longer tokens go on from, and node 0 is none."""
+        nodes = {b"": 1}
+        for token in tokens:
+            part = token[:-1]
+            while part not in nodes:
+                nodes[part] = len(nodes) + 1
+                part = part[:-1]
+        self._inner = len(nodes)
+        self._next = np.zeros((self._inner + 1, 257), np.int32)
+        for token in tokens:
+            nodes.setdefault(token, len(nodes) + 1)
+        parts = list(nodes)[1:]
+        self._next[[nodes[part[:-1]] for part in parts], [part[-1] for part in parts]] = np.arange(2, len(nodes) + 1)
+        self._token = np.full(len(nodes) + 1, -1, np.int32)
+        usable = np.flatnonzero(self._usable)
+        self._token[[nodes[tokens[i]] for i in usable]] = usable
+
+    def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that two tokens make together, or the number of tokens if they make none."""
+        keys = left * len(self._ids) + right
+        found = np.full(len(keys), len(self._ids))
+        maybe = np.flatnonzero(self._hint[keys & (len(self._hint) - 1)])
+        place = np.searchsorted(self._joins, keys[maybe])
+        found[maybe] = np.where(self._joins[place] == keys[maybe], self._joined[place], len(self._ids))
         return found
 
-
-class _Spans(dict):
-    """Ids of text spans as bytes, made on first use."""
-
-    def __init__(self, codec: Codec):
-        self._codec = codec
-
-    def __missing__(self, span: str) -> bytes:
-        found = self[span] = b"".join(map(self._codec.pieces.__getitem__, self._codec.pattern.findall(span)))
-        return found
+    def _can_meet(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``Transducer._can_meet`` for many pairs."""
+        (first, parts, ends), (after_first, after_parts, after_ends) = self._edges
+        met = np.ones(len(left), bool)
+        open_, i, j = np.arange(len(left)), first[left], after_first[right]
+        while len(open_):
+            end, after_end = ends[i], after_ends[j]
+            joined = self._join(parts[i], after_parts[j])
+            apart = (joined >= end) | (joined > after_end)
+            met[open_[~apart]] = False
+            on = np.flatnonzero(apart & (np.minimum(end, after_end) < len(self._ids)))
+            left_moves = end[on] <= after_end[on]
+            open_, i, j = open_[on], i[on] + left_moves, j[on] + ~left_moves
+        return met
+
+    def _tokens_inside(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where tokens start in the data, and which."""
+        found, at = [], np.flatnonzero(data < 256)
+        node, depth = np.ones(len(at), np.int32), 0
+        while len(at):
+            node = self._next[node, data[at + depth]]
+            token = self._token[node]
+            some = np.flatnonzero(token >= 0)
+            found.append((at[some], token[some]))
+            more = np.flatnonzero((node > 0) & (node <= self._inner))
+            at, node, depth = at[more], node[more], depth + 1
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def encode(self, strings: list[bytes]) -> list[bytes]:
+        """Ids of each string (none is empty) as little-endian unsigned 32-bit integers."""
+        lengths = np.array([len(s) for s in strings]) + 1
+        stops = np.cumsum(lengths)
+        data = np.full(stops[-1], 256, np.int16)
+        inside = np.ones(len(data), bool)
+        inside[stops - 1] = False
+        data[inside] = np.frombuffer(b"".join(strings), np.uint8)
+        place = np.arange(len(data)) - np.repeat(stops - lengths, lengths)
+
+        starts, tokens = self._tokens_inside(data)
+        order = np.argsort(place[starts].astype(np.int32), kind="stable")
+        starts, tokens = starts[order], tokens[order]
+        after = starts + self._lengths[tokens]
+        bounds = np.searchsorted(place[starts], np.arange(lengths.max()))
+        # the last token of what stands before each byte
+        last = np.full(len(data), -1, np.int64)
+        last[after[: bounds[1]]] = tokens[: bounds[1]]
+        for low, high in zip(bounds[1:], bounds[2:]):
+            some = low + np.flatnonzero(last[after[low:high]] < 0)
+            some = some[self._can_meet(last[starts[some]], tokens[some])]
+            last[after[some]] = tokens[some]
+
+        written, at = np.zeros(len(data), bool), stops - 1
+        while len(at):
+            written[at] = True
+            at = at - self._lengths[last[at]]
+            at = at[place[at] > 0]
+        ids = self._ids[last[written]].tobytes()
+        ends = (4 * np.cumsum(written)[stops - 1]).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
 
 class Codec:
@@ -173,26 +279,30 @@ class Codec:
 
         self.pattern = regex.compile(pattern)
         self.transducer = Transducer(ranks)
+        self.lockstep = Lockstep(self.transducer, ranks)
         self.decoder = Decoder(self.transducer.tokens)
-        self._cut = regex.compile(r"(?<=\S)(?= )")
-        self._loose = regex.compile(r"\s ")
-        self.pieces = _Pieces(self.transducer)
-        self._spans = _Spans(self)
-
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers.
+        self._pieces: dict[str, bytes] = {}
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of new pieces."""
+        short = []
+        for piece in pieces:
+            data = piece.encode("utf-8", "surrogatepass")
+            if len(data) <= _SHORT:
+                short.append((piece, data))
+            else:
+                self._pieces[piece] = np.array(self.transducer.encode(data), "<u4").tobytes()
+        if short:
+            names, data = zip(*short)
+            self._pieces.update(zip(names, self.lockstep.encode(data)))
 
-        The text is cut before each space that follows other text; the split pattern
-        always starts a piece there.
-        """
-        if len(self._spans) > _REMEMBERED:
-            self._spans.clear()
-        if len(self.pieces) > _REMEMBERED:
-            self.pieces.clear()
-        first, *rest = text.split(" ") if text[:1] != " " and not self._loose.search(text) else [text]
-        if rest:
-            return self._spans[first] + b"".join(map(self._spans.__getitem__, [" " + span for span in rest]))
-        return b"".join(map(self._spans.__getitem__, self._cut.split(first)))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self._pieces) > _REMEMBERED:
+            self._pieces.clear()
+        split = [self.pattern.findall(text) for text in texts]
+        self._learn(set().union(*split).difference(self._pieces))
+        return [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in split]
 
 
 class Decoder:
@@ -254,7 +364,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, pattern: str, decoded: bool =
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 some = batch.slice(start, 256)
-                ids = [codec.encode(text or "") for text in some["text"].to_pylist()]
+                ids = codec.encode([text or "" for text in some["text"].to_pylist()])
                 columns = [some["doc_id"], pa.array(ids, pa.binary())]
                 if decoded:
                     columns.append(pa.array([_decode(codec.decoder, data) for data in ids], pa.string()))

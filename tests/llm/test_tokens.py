@@ -32,12 +32,26 @@ def made_up_texts(n):
 def test_transducer_gives_the_ids_of_merging_by_rank(reference):
     ranks, expected = reference
     codec, decoder = byte_bpe.Codec(ranks, SPLIT_PATTERN), byte_bpe.Decoder({v: k for k, v in ranks.items()})
-    for text in [*made_up_texts(5000), "ab" * 20_000]:
-        ids = np.frombuffer(codec.encode(text), "<u4").tolist()
+    texts = [*made_up_texts(5000), "ab" * 20_000]
+    for text, found in zip(texts, codec.encode(texts), strict=True):
+        ids = np.frombuffer(found, "<u4").tolist()
         assert ids == expected.encode_ordinary(text), text
         assert "".join(decoder.decode_stream([i] for i in ids)) == text
 
 
+def test_new_words_are_encoded_together(reference, monkeypatch):
+    """Only very long words are read on their own; the words here are made up for the test."""
+    ranks, expected = reference
+    codec, alone = byte_bpe.Codec(ranks, SPLIT_PATTERN), []
+    encode = codec.transducer.encode
+    monkeypatch.setattr(codec.transducer, "encode", lambda data: alone.append(data) or encode(data))
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdeinorst", k=rng.randint(1, 20))) for _ in range(5000)] + ["z" * 128, "q" * 129]
+    found = codec.encode(words)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [expected.encode_ordinary(word) for word in words]
+    assert alone == [b"q" * 129]
+
+
 def test_stream_decoder_waits_for_whole_characters(reference):
     decoder = byte_bpe.Decoder({v: k for k, v in reference[0].items()})
     ids = [reference[0][bytes([byte])] for byte in "é".encode()]
