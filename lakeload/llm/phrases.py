@@ -30,8 +30,8 @@ from lakeload.llm.shingles import mix
 
 #: Bytes of text, or words of the relation, that are worked on at once.
 _BLOCK = 1 << 18
-#: Words in a row of the relation.
-_ROW = 512
+#: Words in a row of the relation; Spark hands 10,000 rows at once to a task.
+_ROW = 128
 _PIECE_END = re.compile(rb"[.,;:!?\n-\r]")
 _WORD, _SPACE, _END = 0, 1, 2
 _KINDS = np.zeros(256, np.uint8)

@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from lakeload.llm import phrases
 
 
@@ -51,6 +53,13 @@ def test_long_texts_are_cut_at_ends_of_pieces(spark):
     assert sorted(map(tuple, found.collect())) == [("en", 1, "one two three", 300_000, 300_000, 300_000, 900_000, 1_000_000)]
 
 
+def test_a_batch_of_occurrences_stays_small():
+    runs = np.tile(np.array([5, 6, 7, 0], np.uint64), 50_000)
+    words = phrases._rows(runs)["words"]
+    assert (words.flatten().to_numpy().view(np.uint64) == runs).all()
+    assert 10_000 * words.nbytes / len(words) < 16 << 20
+
+
 def test_phrases_of_odd_and_missing_documents(spark, odd_docs, no_docs):
     assert phrases.collocations(no_docs).count() == 0
     found = phrases.collocations(odd_docs, least=2, longest=2)
